@@ -52,9 +52,12 @@ def keep_latest(rows: DataFrame, key: list[str], order_cols: list[str]) -> DataF
 
 
 def upsert_layer(spark: SparkSession, incoming: DataFrame, path: str, schema: T.StructType,
-                 key: list[str] = S.KEY, partition_col: str = "date") -> None:
+                 key: list[str] = S.KEY, partition_col: str = "date", order_cols: list[str] | None = None) -> None:
     """Keyed upsert: incoming rows replace stored rows of the same key, other rows stay.
 
+    With order_cols, the row with the larger order tuple wins instead, whichever side it is
+    on, so an older row arriving late never overwrites a newer stored one.
+
     Only the date partitions touched by incoming rows are rewritten. The merged partitions
     are checkpointed before the overwrite so the write never reads the files it replaces.
     """
@@ -65,10 +68,10 @@ def upsert_layer(spark: SparkSession, incoming: DataFrame, path: str, schema: T.
         touched = incoming.select(partition_col).distinct()
         current = current.join(touched, partition_col, "left_semi")
         merged = (incoming.withColumn("_rank", F.lit(1)).unionByName(current.withColumn("_rank", F.lit(0))))
-        merged = keep_latest(merged, key, ["_rank"]).drop("_rank").select(*cols)
+        merged = keep_latest(merged, key, (order_cols or []) + ["_rank"]).drop("_rank").select(*cols)
         merged = merged.checkpoint(eager=True)
     else:
-        merged = incoming
+        merged = keep_latest(incoming, key, order_cols) if order_cols else incoming
     (merged.repartition(partition_col).sortWithinPartitions(*[c for c in S.PAIR if c in cols])
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
 
