@@ -96,8 +96,10 @@ def recovered_vs_raw_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 _W = "PARTITION BY store_id, product_id ORDER BY date"
 
-_MATCH_SQL = f"""
-mb AS (SELECT store_id, product_id, date, GREATEST(ordered_qty, 0) AS o, GREATEST(received_qty, 0) AS r FROM origin_daily),
+def match_sql(source: str = "origin_daily") -> str:
+    """CTEs of FIFO matches (mt), median lags (ml) and lags of every pair (al) over a panel relation."""
+    return f"""
+mb AS (SELECT store_id, product_id, date, GREATEST(ordered_qty, 0) AS o, GREATEST(received_qty, 0) AS r FROM {source}),
 mc AS (SELECT *, SUM(o) OVER ({_W} ROWS UNBOUNDED PRECEDING) AS oo, SUM(r) OVER ({_W} ROWS UNBOUNDED PRECEDING) AS rr FROM mb),
 md AS (SELECT *, rr - GREATEST(0, MAX(rr - oo) OVER ({_W} ROWS UNBOUNDED PRECEDING)) AS cc FROM mc),
 me AS (SELECT *, COALESCE(LAG(cc) OVER ({_W}), 0) AS pc FROM md),
@@ -112,7 +114,10 @@ mt AS (SELECT store_id, product_id, od2 AS order_date, rd2 AS receipt_date, CAST
 ml AS (SELECT store_id, product_id, COUNT(*) AS matches, CAST(MEDIAN(lag_days) AS DOUBLE) AS median_lag_days,
               AVG(lag_days) AS mean_lag_days FROM mt GROUP BY ALL),
 al AS (SELECT p.store_id, p.product_id, COALESCE(ml.median_lag_days, 2.0) AS median_lag_days, ml.matches IS NOT NULL AS has_lag
-       FROM (SELECT DISTINCT store_id, product_id FROM origin_daily) p LEFT JOIN ml USING (store_id, product_id))"""
+       FROM (SELECT DISTINCT store_id, product_id FROM {source}) p LEFT JOIN ml USING (store_id, product_id))"""
+
+
+_MATCH_SQL = match_sql()
 
 DELIVERY_LAG_MATCHING_SQL = f"WITH {_MATCH_SQL} SELECT * FROM mt"
 MEDIAN_DELIVERY_LAG_SQL = f"WITH {_MATCH_SQL} SELECT * FROM ml"

@@ -24,20 +24,20 @@ def ingest_weather_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(out).select("hour_utc", "temperature_c", "pressure_hpa", "fetch_id")
 
 
-_HOURS_SQL = """
-a AS (SELECT fetch_id, fetched_at, CAST(json_extract(body, '$.hourly.time') AS VARCHAR[]) AS t,
+WEATHER_CTES_SQL = """
+wa AS (SELECT fetch_id, fetched_at, CAST(json_extract(body, '$.hourly.time') AS VARCHAR[]) AS t,
              CAST(json_extract(body, '$.hourly.temperature_2m') AS DOUBLE[]) AS tp,
              CAST(json_extract(body, '$.hourly.pressure_msl') AS DOUBLE[]) AS pr
       FROM weather_payloads WHERE json_extract(body, '$.hourly') IS NOT NULL),
-e AS (SELECT fetch_id, fetched_at, UNNEST(t) AS ts, UNNEST(tp) AS temperature_c, UNNEST(pr) AS pressure_hpa FROM a),
-h AS (SELECT strptime(ts, '%Y-%m-%dT%H:%M') AS hour_utc, temperature_c, pressure_hpa, fetch_id FROM e
+we AS (SELECT fetch_id, fetched_at, UNNEST(t) AS ts, UNNEST(tp) AS temperature_c, UNNEST(pr) AS pressure_hpa FROM wa),
+wh AS (SELECT strptime(ts, '%Y-%m-%dT%H:%M') AS hour_utc, temperature_c, pressure_hpa, fetch_id FROM we
       QUALIFY ROW_NUMBER() OVER (PARTITION BY ts ORDER BY fetched_at DESC, fetch_id DESC) = 1),
-v AS (SELECT CAST(hour_utc + INTERVAL 7 HOUR AS DATE) AS local_date, CAST(hour(hour_utc + INTERVAL 7 HOUR) AS INT) AS local_hour,
-             temperature_c, pressure_hpa FROM h WHERE hour(hour_utc + INTERVAL 7 HOUR) IN (17, 18, 19)),
-d AS (SELECT local_date AS date, round_even(AVG(temperature_c), 1) AS temp_c,
-             round_even(AVG(pressure_hpa) * 0.750062, 1) AS pressure_mmhg FROM v GROUP BY 1)"""
+wv AS (SELECT CAST(hour_utc + INTERVAL 7 HOUR AS DATE) AS local_date, CAST(hour(hour_utc + INTERVAL 7 HOUR) AS INT) AS local_hour,
+             temperature_c, pressure_hpa FROM wh WHERE hour(hour_utc + INTERVAL 7 HOUR) IN (17, 18, 19)),
+wd AS (SELECT local_date AS date, round_even(AVG(temperature_c), 1) AS temp_c,
+             round_even(AVG(pressure_hpa) * 0.750062, 1) AS pressure_mmhg FROM wv GROUP BY 1)"""
 
-INGEST_WEATHER_PAYLOADS_SQL = f"WITH {_HOURS_SQL} SELECT * FROM h"
+INGEST_WEATHER_PAYLOADS_SQL = f"WITH {WEATHER_CTES_SQL} SELECT * FROM wh"
 
 
 def evening_weather_readings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def evening_weather_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return W.evening_readings(W.hourly_weather(read_table(spark, base_dir, "weather_payloads")))
 
 
-EVENING_WEATHER_READINGS_SQL = f"WITH {_HOURS_SQL} SELECT * FROM v"
+EVENING_WEATHER_READINGS_SQL = f"WITH {WEATHER_CTES_SQL} SELECT * FROM wv"
 
 
 def daily_weather(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def daily_weather(spark: SparkSession, base_dir: str) -> DataFrame:
     return W.daily_weather_from_payloads(read_table(spark, base_dir, "weather_payloads"))
 
 
-DAILY_WEATHER_SQL = f"WITH {_HOURS_SQL} SELECT * FROM d"
+DAILY_WEATHER_SQL = f"WITH {WEATHER_CTES_SQL} SELECT * FROM wd"
 
 
 def attach_daily_weather(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def attach_daily_weather(spark: SparkSession, base_dir: str) -> DataFrame:
     return W.attach_daily_weather(panel, daily)
 
 
-ATTACH_DAILY_WEATHER_SQL = f"""WITH {_HOURS_SQL}
+ATTACH_DAILY_WEATHER_SQL = f"""WITH {WEATHER_CTES_SQL}
 SELECT o.date, o.store_id, o.product_id, COALESCE(d.temp_c, 0.0) AS temp_c, COALESCE(d.pressure_mmhg, 0.0) AS pressure_mmhg
-FROM origin_daily o LEFT JOIN d USING (date)
+FROM origin_daily o LEFT JOIN wd AS d USING (date)
 """
