@@ -27,9 +27,7 @@ RAW_NUMERIC_FEATURES = (["price", "temp_c", "pressure_mmhg", "sold_qty", "receiv
                          "net_sold_qty", "net_stock_qty", "net_received_qty", "net_receipt_count"]
                         + LAG_FEATURE_COLUMNS)
 
-ENRICHED_SCHEMA = S.ORIGIN_SCHEMA
-for _name, _type in S.ENRICHED_EXTRA:
-    ENRICHED_SCHEMA = ENRICHED_SCHEMA.add(_name, _type)
+ENRICHED_SCHEMA = S.ENRICHED_SCHEMA
 
 
 def build_enriched(spark: SparkSession, base_dir: str) -> DataFrame:

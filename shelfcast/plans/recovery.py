@@ -124,12 +124,16 @@ MEDIAN_DELIVERY_LAG_SQL = f"WITH {_MATCH_SQL} SELECT * FROM ml"
 ATTACH_DELIVERY_LAG_SQL = f"WITH {_MATCH_SQL} SELECT * FROM al"
 PAIRS_WITHOUT_LAG_SQL = f"WITH {_MATCH_SQL} SELECT COUNT(*) AS pairs, COUNT(*) FILTER (WHERE NOT has_lag) AS pairs_without_lag FROM al"
 
-_CHUNK_SQL = f"""
+def chunk_sql(source: str = "origin_daily", sold_adj_given: bool = False) -> str:
+    """CTEs of stock-out chunks (ck, cq), stand-in or given sold_adj (pm) and modelled receipts (ra) over a relation."""
+    fill = ("sold_adj" if sold_adj_given else
+            "CASE WHEN lost THEN COALESCE(CAST(round_even(AVG(CASE WHEN NOT lost THEN sold END) "
+            "OVER (PARTITION BY store_id, product_id), 0) AS INT), 0) ELSE sold END AS sold_adj")
+    return f"""
 b0 AS (SELECT *, GREATEST(sold_qty, 0) AS sold, GREATEST(stock_qty, 0) AS stock,
-              ROW_NUMBER() OVER ({_W}) - 1 AS pos FROM origin_daily),
+              ROW_NUMBER() OVER ({_W}) - 1 AS pos FROM {source}),
 f0 AS (SELECT *, (sold = 0 AND stock = 0 AND received_qty = 0) AS lost, (sold = 0 AND stock = 0) AS deficit FROM b0),
-pm AS (SELECT *, CASE WHEN lost THEN COALESCE(CAST(round_even(AVG(CASE WHEN NOT lost THEN sold END)
-                      OVER (PARTITION BY store_id, product_id), 0) AS INT), 0) ELSE sold END AS sold_adj FROM f0),
+pm AS (SELECT * {'' if sold_adj_given else ', ' + fill} FROM f0),
 dr AS (SELECT *, pos - ROW_NUMBER() OVER (PARTITION BY store_id, product_id ORDER BY pos) AS grp FROM pm WHERE deficit),
 dc AS (SELECT *, MIN(pos) OVER (PARTITION BY store_id, product_id, grp) AS run_start FROM dr),
 ck AS (SELECT *, run_start + 14 * ((pos - run_start) // 14) AS chunk_start FROM dc),
@@ -138,6 +142,29 @@ cq AS (SELECT store_id, product_id, chunk_start, SUM(sold_adj) AS q, COUNT(*) AS
 ra AS (SELECT pm.*, CAST(pm.received_qty + COALESCE(CAST(round_even(cq.q / cq.n, 0) AS INT), 0) AS INT) AS received_adj
        FROM pm LEFT JOIN ck USING (store_id, product_id, pos) LEFT JOIN cq USING (store_id, product_id, chunk_start))"""
 
+
+_CHUNK_SQL = chunk_sql()
+
+
+def recovery_steps_sql(source: str) -> str:
+    """ordered_adj, received_adj and stock_adj of a relation that carries sold_adj (stock by recursion over rows)."""
+    return f"""WITH RECURSIVE {match_sql(source)}, {chunk_sql(source, True)},
+bk AS (SELECT cq.store_id, cq.product_id, GREATEST(0, cq.chunk_start - CAST(TRUNC(al.median_lag_days) AS INT)) AS pos,
+              SUM(cq.q) AS booked FROM cq JOIN al USING (store_id, product_id) GROUP BY ALL),
+oa AS (SELECT ra.*, CAST(ra.ordered_qty + COALESCE(bk.booked, 0) AS INT) AS ordered_adj
+       FROM ra LEFT JOIN bk USING (store_id, product_id, pos)),
+rec(store_id, product_id, pos, b, seen) AS (
+  SELECT store_id, product_id, pos, GREATEST(0, stock + received_adj - sold_adj), NOT deficit FROM oa WHERE pos = 0
+  UNION ALL
+  SELECT s.store_id, s.product_id, s.pos,
+         CASE WHEN s.deficit AND rec.seen THEN 0 ELSE GREATEST(0, rec.b + s.received_adj - s.sold_adj) END,
+         rec.seen OR NOT s.deficit
+  FROM rec JOIN oa s ON s.store_id = rec.store_id AND s.product_id = rec.product_id AND s.pos = rec.pos + 1)
+SELECT oa.date, oa.store_id, oa.product_id, oa.ordered_adj, oa.received_adj, CAST(rec.b AS INT) AS stock_adj
+FROM oa JOIN rec USING (store_id, product_id, pos)
+"""
+
+
 DEFICIT_CHUNKS_SQL = f"""WITH {_CHUNK_SQL}
 SELECT store_id, product_id, CAST(chunk_start AS INT) AS start_pos, CAST(n AS INT) AS rows, d0 AS start_date, d1 AS end_date FROM cq
 """

@@ -36,6 +36,7 @@ ENRICHED_EXTRA = [
     ("temp_c", T.DoubleType()), ("pressure_mmhg", T.DoubleType()),
 ]
 ENRICHED_COLUMNS = ORIGIN_COLUMNS + [n for n, _ in ENRICHED_EXTRA]
+ENRICHED_SCHEMA = T.StructType(list(ORIGIN_SCHEMA.fields) + [T.StructField(n, t) for n, t in ENRICHED_EXTRA])
 
 RECOVERY_EXTRA = [
     ("is_poisson", T.BooleanType()), ("median_lag_days", T.DoubleType()),
@@ -43,6 +44,7 @@ RECOVERY_EXTRA = [
     ("received_adj", T.IntegerType()), ("stock_adj", T.IntegerType()),
 ]
 RECOVERY_COLUMNS = ENRICHED_COLUMNS + [n for n, _ in RECOVERY_EXTRA]
+RECOVERY_SCHEMA = T.StructType(list(ENRICHED_SCHEMA.fields) + [T.StructField(n, t) for n, t in RECOVERY_EXTRA])
 
 FORECAST_SCHEMA = T.StructType([
     T.StructField("date", T.DateType()),

@@ -1,8 +1,9 @@
-"""Layer tables on shared storage: date-partitioned Parquet with append and keyed upsert.
+"""Layer tables on shared storage: Parquet partitioned by calendar month, with append and keyed upsert.
 
-A layer is a folder of Parquet files partitioned by date. Appends add date partitions; an
-upsert rewrites only the date partitions its rows touch (dynamic partition overwrite), so
-its cost follows the size of the load, not the size of the history.
+A layer is a folder of Parquet files partitioned by `period` (yyyy-MM of the row's date);
+files inside a period are clustered by pair. Appends add files; an upsert rewrites only the
+periods its rows touch (dynamic partition overwrite), so its cost follows the size of the
+load, not of the history. Readers select the layer's own columns, so `period` stays internal.
 """
 
 from __future__ import annotations
@@ -13,35 +14,41 @@ from pyspark.sql import types as T
 
 from shelfcast import schema as S
 
+PERIOD = "period"
 
-def _exists(spark: SparkSession, path: str) -> bool:
+
+def _period(date_col: str = "date"):
+    return F.date_format(F.col(date_col), "yyyy-MM")
+
+
+def layer_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
 
 
-def layer_exists(spark: SparkSession, path: str) -> bool:
-    return _exists(spark, path)
-
-
 def read_layer(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A layer with its fixed schema; an absent layer reads as empty."""
-    if not _exists(spark, path):
+    if not layer_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
+    return spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
 def create_layer(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Create an empty layer if it does not exist yet."""
-    if not _exists(spark, path):
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+    if not layer_exists(spark, path):
+        spark.createDataFrame([], schema).withColumn(PERIOD, F.lit("")).write.partitionBy(PERIOD).parquet(path)
+
 
+def _layout(df: DataFrame, date_col: str) -> DataFrame:
+    pair = [c for c in S.PAIR if c in df.columns]
+    return df.withColumn(PERIOD, _period(date_col)).repartition(PERIOD, *pair).sortWithinPartitions(PERIOD, *pair, date_col)
 
-def append_layer(df: DataFrame, path: str, partition_col: str = "date") -> None:
-    """Append rows as new files of their date partitions, clustered by pair within each file."""
-    (df.repartition(partition_col).sortWithinPartitions(*[c for c in S.PAIR if c in df.columns])
-     .write.mode("append").partitionBy(partition_col).parquet(path))
+
+def append_layer(df: DataFrame, path: str, date_col: str = "date") -> None:
+    """Append rows to their month periods, clustered by pair and date within each file."""
+    _layout(df, date_col).write.mode("append").partitionBy(PERIOD).parquet(path)
 
 
 def keep_latest(rows: DataFrame, key: list[str], order_cols: list[str]) -> DataFrame:
@@ -52,35 +59,34 @@ def keep_latest(rows: DataFrame, key: list[str], order_cols: list[str]) -> DataF
 
 
 def upsert_layer(spark: SparkSession, incoming: DataFrame, path: str, schema: T.StructType,
-                 key: list[str] = S.KEY, partition_col: str = "date", order_cols: list[str] | None = None) -> None:
+                 key: list[str] = S.KEY, date_col: str = "date", order_cols: list[str] | None = None) -> None:
     """Keyed upsert: incoming rows replace stored rows of the same key, other rows stay.
 
     With order_cols, the row with the larger order tuple wins instead, whichever side it is
-    on, so an older row arriving late never overwrites a newer stored one.
-
-    Only the date partitions touched by incoming rows are rewritten. The merged partitions
-    are checkpointed before the overwrite so the write never reads the files it replaces.
+    on, so an older row arriving late never overwrites a newer stored one. Only the periods
+    touched by incoming rows are rewritten; the merged rows are checkpointed first so the
+    write never reads the files it replaces.
     """
     cols = [f.name for f in schema.fields]
     incoming = incoming.select(*cols)
-    if _exists(spark, path):
+    if layer_exists(spark, path):
         current = read_layer(spark, path, schema)
-        touched = incoming.select(partition_col).distinct()
-        current = current.join(touched, partition_col, "left_semi")
-        merged = (incoming.withColumn("_rank", F.lit(1)).unionByName(current.withColumn("_rank", F.lit(0))))
+        touched = incoming.select(_period(date_col).alias(PERIOD)).distinct()
+        current = current.withColumn(PERIOD, _period(date_col)).join(touched, PERIOD, "left_semi").drop(PERIOD)
+        merged = incoming.withColumn("_rank", F.lit(1)).unionByName(current.withColumn("_rank", F.lit(0)))
         merged = keep_latest(merged, key, (order_cols or []) + ["_rank"]).drop("_rank").select(*cols)
         merged = merged.checkpoint(eager=True)
     else:
         merged = keep_latest(incoming, key, order_cols) if order_cols else incoming
-    (merged.repartition(partition_col).sortWithinPartitions(*[c for c in S.PAIR if c in cols])
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
+    (_layout(merged, date_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(PERIOD).parquet(path))
 
 
 def write_single_csv(df: DataFrame, path: str) -> str:
-    """Write rows as exactly one headered UTF-8 CSV file in folder `path`; returns the file's path.
+    """Write rows as exactly one headered UTF-8 CSV file in folder `path`; returns the folder.
 
-    The rows are ordered by a global sort and gathered into one output partition for the
-    single file; callers use this for small result sets such as a forecast export.
+    coalesce(1) keeps the order of a preceding global sort; callers use it for small
+    results such as the forecast export of a few days.
     """
     (df.coalesce(1).write.mode("overwrite").option("header", True).option("encoding", "UTF-8")
      .option("dateFormat", "yyyy-MM-dd").csv(path))
