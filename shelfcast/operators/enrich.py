@@ -35,10 +35,20 @@ def keep_live_pairs(df: DataFrame, last_date: dt.date) -> DataFrame:
     return flagged.where(F.col("_live")).drop("_live")
 
 
+def priced_last_date(panel: DataFrame):
+    """Last date among pairs that have a known price somewhere (the rows that survive the price fill).
+
+    A partial aggregate over three columns instead of running the price-fill windows.
+    """
+    per_pair = panel.groupBy(*S.PAIR).agg(F.max("date").alias("d"), F.max(F.col("price") != 0).alias("priced"))
+    return max_date(per_pair.where(F.col("priced")).select(F.col("d").alias("date")))
+
+
 def enrich_history(panel: DataFrame, daily_weather: DataFrame) -> DataFrame:
     """The enriched training layer (26 columns) from the history panel and daily weather."""
+    last = priced_last_date(panel)
     df = _fill_and_clip(panel.select(*S.ORIGIN_COLUMNS))
-    df = keep_live_pairs(df, max_date(df))
+    df = keep_live_pairs(df, last)
     df = attach_season_class(df)
     df = add_date_parts(df)
     df = attach_daily_weather(df, daily_weather)
