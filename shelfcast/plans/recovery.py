@@ -15,6 +15,12 @@ def _panel(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "origin_daily")
 
 
+def _panel_by_pair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The panel shuffled once by pair; jobs that read it in several branches reuse this one exchange."""
+    cols = [*S.KEY, "sold_qty", "stock_qty", "received_qty", "ordered_qty"]
+    return _panel(spark, base_dir).select(*cols).repartition(*S.PAIR)
+
+
 def delivery_lag_matching(spark: SparkSession, base_dir: str) -> DataFrame:
     """Receipts matched first-in-first-out to open orders per pair, with each delivery lag in days."""
     return R.delivery_matches(_panel(spark, base_dir))
@@ -37,7 +43,7 @@ def pairs_without_lag(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def attach_delivery_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every pair's median delivery lag, two days where none was measured."""
-    panel = _panel(spark, base_dir)
+    panel = _panel_by_pair(spark, base_dir)
     return R.pair_lags(panel, R.delivery_matches(panel))
 
 
@@ -63,7 +69,7 @@ def modelled_receipts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def modelled_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Actual orders plus each chunk's demand booked back by the pair's delivery lag."""
-    panel = _panel(spark, base_dir)
+    panel = _panel_by_pair(spark, base_dir)
     lags = R.pair_lags(panel, R.delivery_matches(panel))
     marked = R.chunk_quantities(R.mark_chunks(R.pair_mean_fill(panel)))
     return R.book_orders(marked, lags).select(*S.KEY, "ordered_adj")

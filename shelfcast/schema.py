@@ -54,6 +54,21 @@ FORECAST_SCHEMA = T.StructType([
     T.StructField("loaded_at", T.TimestampType()),
 ])
 
+# Column names of source files and stored tables in the original (Russian) naming, mapped to the names used here.
+SOURCE_COLUMN_NAMES = {
+    "Дата": "date", "Магазин": "store_id", "Товар": "product_id", "Цена": "price", "Акция": "is_promo",
+    "Выходной": "is_day_off", "Категория": "category", "ПотребГруппа": "consumer_group", "МНН": "inn",
+    "Продано": "sold_qty", "Остаток": "stock_qty", "Поступило": "received_qty", "Заказ": "ordered_qty",
+    "КоличествоЧеков": "receipt_count", "ПроданоСеть": "net_sold_qty", "ОстатокСеть": "net_stock_qty",
+    "ПоступилоСеть": "net_received_qty", "КоличествоЧековСеть": "net_receipt_count",
+    "ДеньНедели": "dow", "День": "dom", "Месяц": "month", "Год": "year", "Сезонность": "season_class",
+    "Сезонность_точн": "in_season", "Температура (°C)": "temp_c", "Давление (мм рт. ст.)": "pressure_mmhg",
+    "Пуассон_распр": "is_poisson", "Медианный_лаг_в_днях": "median_lag_days", "Продано_правка": "sold_adj",
+    "Смоделированные_заказы": "ordered_adj", "Заказы_правка": "ordered_adj", "Поступило_правка": "received_adj",
+    "Остаток_правка": "stock_adj", "Продажи_7д_вперёд": "sold_next_7", "Предсказанные значения": "forecast_qty",
+    "Прогноз": "forecast_qty", "Время_загрузки": "loaded_at",
+}
+
 # Labels used for missing generic names and consumer groups (stored values of the panel).
 INN_UNKNOWN = "Не определено"
 CONSUMER_GROUP_UNKNOWN = "Не определена"

@@ -7,7 +7,9 @@ the latest file (modified time, then file name), then the highest line number.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,10 +28,15 @@ class MissingColumnsError(ValueError):
 
 
 def check_feed_columns(columns: list[str], file_name: str = "feed") -> None:
-    """Fail the load of a file whose header lacks a required column (metadata only, no scan)."""
+    """Fail the load of a file whose header lacks a required column (metadata only, no scan).
+
+    A file without any sales-like column (a name containing 'sold' or 'sale') only logs a warning.
+    """
     missing = [c for c in REQUIRED_FILE_COLUMNS if c not in columns]
     if missing:
         raise MissingColumnsError(f"{file_name}: missing required columns {missing}")
+    if not any("sold" in c.lower() or "sale" in c.lower() for c in columns):
+        logging.getLogger(__name__).warning("%s: no sales column among %s", file_name, columns)
 
 
 def list_landing_folder(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -46,18 +53,17 @@ def list_landing_folder(spark: SparkSession, landing_dir: str) -> DataFrame:
 def read_landed_csv(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Landed CSV files as feed lines: file_name, line_no (1-based, header excluded) and the text columns.
 
-    Dates stay text here; they are parsed by parse_lines with the two accepted formats.
-    Line numbers come from the row order inside each file, which the CSV reader keeps per split;
-    files are read unsplit so the numbering is that of the file.
+    Dates stay text here; they are parsed by parse_lines with the two accepted formats. Line
+    numbers follow the position in the file: splits of one file are ordered by their start
+    offset and rows within a split by their read order. A file is one window partition,
+    bounded by the size of a landed file.
     """
-    df = (spark.read.schema(FEED_FILE_SCHEMA).option("header", True).option("mode", "PERMISSIVE")
-          .option("maxPartitionBytes", str(1 << 40)).csv(paths))
+    df = spark.read.schema(FEED_FILE_SCHEMA).option("header", True).option("mode", "PERMISSIVE").csv(paths)
     check_feed_columns(df.columns)
-    df = df.withColumn("file_name", F.element_at(F.split(F.input_file_name(), "/"), -1))
-    df = df.withColumn("_mid", F.monotonically_increasing_id())
-    from pyspark.sql import Window
-    df = df.withColumn("line_no", F.row_number().over(Window.partitionBy("file_name").orderBy("_mid")).cast("int"))
-    return df.drop("_mid")
+    df = df.withColumns({"file_name": F.element_at(F.split(F.input_file_name(), "/"), -1),
+                         "_block": F.input_file_block_start(), "_mid": F.monotonically_increasing_id()})
+    order = Window.partitionBy("file_name").orderBy("_block", "_mid")
+    return df.withColumn("line_no", F.row_number().over(order).cast("int")).drop("_block", "_mid")
 
 
 def csv_files(files: DataFrame) -> DataFrame:
@@ -70,7 +76,7 @@ def parse_lines(feed: DataFrame) -> DataFrame:
     return feed.withColumn("date", parse_feed_date("date_text"))
 
 
-def has_ids(df: DataFrame = None):
+def has_ids():
     return F.col("store_id").isNotNull() & F.col("product_id").isNotNull()
 
 

@@ -82,6 +82,49 @@ def upsert_layer(spark: SparkSession, incoming: DataFrame, path: str, schema: T.
      .partitionBy(PERIOD).parquet(path))
 
 
+# Optional columns of a layer and the value they take when a source does not provide them.
+OPTIONAL_DEFAULTS = {"temp_c": 0.0, "pressure_mmhg": 0.0}
+
+
+def prepare_for_layer(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Rows shaped for a layer: required columns checked, optional ones defaulted, every column cast.
+
+    Raises ValueError naming the required columns that are missing.
+    """
+    missing = [f.name for f in schema.fields if f.name not in df.columns and f.name not in OPTIONAL_DEFAULTS]
+    if missing:
+        raise ValueError(f"missing required columns: {missing}")
+    cols = []
+    for f in schema.fields:
+        src = F.col(f.name) if f.name in df.columns else F.lit(OPTIONAL_DEFAULTS[f.name])
+        cols.append(src.cast(f.dataType).alias(f.name))
+    return df.select(*cols)
+
+
+LAYER_SCHEMAS = {"origin": S.ORIGIN_SCHEMA, "enriched": S.ENRICHED_SCHEMA, "recovery": S.RECOVERY_SCHEMA,
+                 "forecast": S.FORECAST_SCHEMA}
+
+
+def write_layer(spark: SparkSession, df: DataFrame, root: str, layer: str, mode: str = "incremental") -> None:
+    """Load rows into one of the layers under root.
+
+    mode 'incremental': only rows dated after the layer's last date are appended (high-water mark);
+    'upsert': keyed upsert, later rows win; 'force': upsert without the high-water mark.
+    """
+    schema = LAYER_SCHEMAS[layer]
+    path = f"{root.rstrip('/')}/{layer}"
+    rows = prepare_for_layer(df, schema)
+    if mode == "incremental":
+        last = read_layer(spark, path, schema).agg(F.max("date")).first()[0]
+        if last is not None:
+            rows = rows.where(F.col("date") > F.lit(last))
+        append_layer(rows, path)
+    elif mode in ("upsert", "force"):
+        upsert_layer(spark, rows, path, schema)
+    else:
+        raise ValueError(f"unknown load mode {mode!r}")
+
+
 def write_single_csv(df: DataFrame, path: str) -> str:
     """Write rows as exactly one headered UTF-8 CSV file in folder `path`; returns the folder.
 

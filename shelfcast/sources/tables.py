@@ -13,6 +13,28 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def fetch_table(spark: SparkSession, base_dir: str, name: str, columns: list[str] | None = None,
+                where: str | None = None, limit: int | None = None, order_by: list[str] | None = None) -> DataFrame:
+    """A table with an optional projection, predicate and row limit; all reach the scan where possible.
+
+    A limit is applied after an explicit order when one is given, so the rows returned are defined.
+    """
+    df = read_table(spark, base_dir, name)
+    if where:
+        df = df.where(where)
+    if columns:
+        df = df.select(*columns)
+    if limit is not None:
+        df = (df.orderBy(*order_by) if order_by else df).limit(limit)
+    return df
+
+
+def rename_source_columns(df: DataFrame) -> DataFrame:
+    """Rename columns given in the original (Russian) naming to the names used here; others stay."""
+    from shelfcast.schema import SOURCE_COLUMN_NAMES
+    return df.withColumnsRenamed({c: SOURCE_COLUMN_NAMES[c] for c in df.columns if c in SOURCE_COLUMN_NAMES})
+
+
 def scalar(df: DataFrame):
     """Value of a one-row, one-column aggregate (a high-water mark, a cut-off date)."""
     row = df.first()

@@ -43,3 +43,45 @@ def test_missing_required_column_fails():
     from shelfcast.sources.feed import MissingColumnsError, check_feed_columns
     with pytest.raises(MissingColumnsError):
         check_feed_columns(["date_text", "store_id", "price"], "broken.csv")
+
+
+def test_read_landed_csv_numbers_lines(spark, tmp_path):
+    from shelfcast.sources.feed import read_landed_csv, valid_lines
+    # made-up landed file for the test: one ISO line, one dotted line, one junk date
+    header = "date_text,store_id,product_id,price,is_promo,is_day_off,category,consumer_group,inn,sold_qty,stock_qty," \
+             "received_qty,ordered_qty,receipt_count,net_sold_qty,net_stock_qty,net_received_qty,net_receipt_count"
+    body = ["2026-01-02,ST1,00000001,10.5,false,true,A,,x,1,2,0,0,1,3,4,0,2",
+            "03.01.2026,ST1,00000001,10.5,false,false,A,g,x,2,2,0,0,1,3,4,0,2",
+            "32.01.2026,ST1,00000001,10.5,false,false,A,g,x,2,2,0,0,1,3,4,0,2"]
+    path = tmp_path / "sales_x.csv"
+    path.write_text("\n".join([header] + body) + "\n", encoding="utf-8")
+    df = read_landed_csv(spark, str(path))
+    rows = sorted(df.select("file_name", "line_no", "date_text").collect())
+    assert [(r.file_name, r.line_no, r.date_text) for r in rows] == [
+        ("sales_x.csv", 1, "2026-01-02"), ("sales_x.csv", 2, "03.01.2026"), ("sales_x.csv", 3, "32.01.2026")]
+    assert valid_lines(df).count() == 2
+
+
+def test_layer_write_modes(spark, tmp_path):
+    import datetime as dt
+    from shelfcast import schema as S
+    from shelfcast.sources.layers import prepare_for_layer, read_layer, write_layer
+    base = [(dt.date(2026, 1, d), "ST1", "P1", 1.0, False, False, "c", "g", "i") + (1,) * 9 for d in (1, 2)]
+    df = spark.createDataFrame(base, S.ORIGIN_SCHEMA)
+    root = str(tmp_path / "layers")
+    write_layer(spark, df, root, "origin")
+    # a date equal to the layer maximum is dropped by the incremental load and replaced by the forced one
+    again = spark.createDataFrame([(dt.date(2026, 1, 2), "ST1", "P1", 9.0, False, False, "c", "g", "i") + (5,) * 9,
+                                   (dt.date(2026, 1, 3), "ST1", "P1", 2.0, False, False, "c", "g", "i") + (2,) * 9],
+                                  S.ORIGIN_SCHEMA)
+    write_layer(spark, again, root, "origin")
+    rows = sorted(read_layer(spark, root + "/origin", S.ORIGIN_SCHEMA).collect())
+    assert [(r.date.day, r.sold_qty) for r in rows] == [(1, 1), (2, 1), (3, 2)]
+    write_layer(spark, again, root, "origin", mode="force")
+    rows = sorted(read_layer(spark, root + "/origin", S.ORIGIN_SCHEMA).collect())
+    assert [(r.date.day, r.sold_qty) for r in rows] == [(1, 1), (2, 5), (3, 2)]
+    with pytest.raises(ValueError):
+        prepare_for_layer(df.drop("price"), S.ORIGIN_SCHEMA)
+    enriched_like = prepare_for_layer(df.selectExpr("*", "0 AS dow", "1 AS dom", "1 AS month", "2026 AS year",
+                                                    "'x' AS season_class", "false AS in_season"), S.ENRICHED_SCHEMA)
+    assert enriched_like.first().temp_c == 0.0
