@@ -30,14 +30,18 @@ def pair_ordered(order_col: str = "date"):
 def fill_prices(panel: DataFrame, price_col: str = "price", out_col: str = "filled_price") -> DataFrame:
     """Price 0 is unknown: take the pair's next known price, else its last earlier one.
 
-    Rows of pairs that never have a known price are dropped.
+    Rows of pairs that never have a known price are dropped. Both lookups are running frames
+    (the next known price is a running last() in descending date order), so the cost is
+    linear in the length of a series; a frame reaching to the end of the partition would be
+    re-evaluated for every row.
     """
     known = F.when(F.col(price_col) != 0, F.col(price_col))
-    following = pair_ordered().rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    preceding = pair_ordered().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = F.coalesce(F.first(known, ignorenulls=True).over(following),
-                        F.last(known, ignorenulls=True).over(preceding))
-    return panel.withColumn(out_col, filled).where(F.col(out_col).isNotNull())
+    upto_here_desc = Window.partitionBy(*S.PAIR).orderBy(F.col("date").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    upto_here = pair_ordered().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    nxt = panel.withColumn("_next_price", F.last(known, ignorenulls=True).over(upto_here_desc))
+    filled = F.coalesce(F.col("_next_price"), F.last(known, ignorenulls=True).over(upto_here))
+    return nxt.withColumn(out_col, filled).drop("_next_price").where(F.col(out_col).isNotNull())
 
 
 def clip_and_fill_labels(panel: DataFrame) -> DataFrame:

@@ -55,7 +55,10 @@ def delivery_matches(panel: DataFrame, ordered: str = "ordered_qty", received: s
     ev = c.select(*S.PAIR, F.explode(F.array(order_ev, receipt_ev)).alias("e")).where(F.col("e").isNotNull()) \
         .select(*S.PAIR, "e.b", "e.od", "e.rd")
     by_b = Window.partitionBy(*S.PAIR).orderBy("b")
-    ahead = by_b.rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    # "First order / receipt ending at or after b" as a running range frame in descending b
+    # order (peers with the same b included): linear, where a frame reaching to the end of the
+    # partition would be re-evaluated for every row.
+    ahead = Window.partitionBy(*S.PAIR).orderBy(F.col("b").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     seg = ev.withColumn("order_date", F.min("od").over(ahead)).withColumn("receipt_date", F.min("rd").over(ahead)) \
         .withColumn("seg", F.col("b") - F.coalesce(F.lag("b", 1).over(by_b), F.lit(0)))
     seg = seg.where(F.col("receipt_date").isNotNull() & F.col("order_date").isNotNull() & (F.col("seg") > 0))

@@ -42,8 +42,14 @@ def create_layer(spark: SparkSession, path: str, schema: T.StructType) -> None:
 
 
 def _layout(df: DataFrame, date_col: str) -> DataFrame:
+    """Sort each task's rows by month, pair and date before the partitioned write.
+
+    No extra shuffle: layers are produced by jobs that already cluster rows by pair, so each
+    task writes one file per month it holds, with its pairs in order (tight min/max statistics
+    on the ids for later pushed-down filters).
+    """
     pair = [c for c in S.PAIR if c in df.columns]
-    return df.withColumn(PERIOD, _period(date_col)).repartition(PERIOD, *pair).sortWithinPartitions(PERIOD, *pair, date_col)
+    return df.withColumn(PERIOD, _period(date_col)).sortWithinPartitions(PERIOD, *pair, date_col)
 
 
 def append_layer(df: DataFrame, path: str, date_col: str = "date") -> None:
