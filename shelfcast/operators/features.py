@@ -117,7 +117,7 @@ def dense_codes(values: DataFrame, group_col: str, value_col: str, code_col: str
     The distinct values are range-partitioned and sorted; each partition numbers its rows,
     and a per-(partition, group) count table (at most partitions x groups rows, hence a
     broadcast of bounded size) supplies each partition's offset. Nothing passes through a
-    single task or the driver. The numbered rows are checkpointed so partition ids and row
+    single task or the Spark driver. The numbered rows are checkpointed so partition ids and row
     numbers are fixed before they are used twice.
     """
     vals = values.select(group_col, value_col).where(F.col(value_col).isNotNull()).distinct()

@@ -293,7 +293,7 @@ def resumable_ingest(spark: SparkSession, feed: DataFrame, files: DataFrame, pan
     for i, name in enumerate(pending):
         if stop_after_files is not None and i >= stop_after_files:
             break
-        (winners.where(F.col("source_file") == name).repartition(1)
+        (winners.where(F.col("source_file") == name)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_file")
          .parquet(data_path))
         spark.createDataFrame([(name,)], "value string").write.mode("append").text(done_path)

@@ -53,17 +53,24 @@ def list_landing_folder(spark: SparkSession, landing_dir: str) -> DataFrame:
 def read_landed_csv(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Landed CSV files as feed lines: file_name, line_no (1-based, header excluded) and the text columns.
 
-    Dates stay text here; they are parsed by parse_lines with the two accepted formats. Line
-    numbers follow the position in the file: splits of one file are ordered by their start
-    offset and rows within a split by their read order. A file is one window partition,
-    bounded by the size of a landed file.
+    Dates stay text here; they are parsed by parse_lines with the two accepted formats. A large
+    file is read in several splits by several tasks; a line's number is the number of lines in
+    the file's earlier splits plus its position within its own split. Only a per-split count
+    table (one row per split, a size bound set by the file sizes, not the rows) is aggregated
+    and broadcast, so no file is ever gathered into one task. The numbered rows are
+    checkpointed so split positions are fixed before they are used twice.
     """
     df = spark.read.schema(FEED_FILE_SCHEMA).option("header", True).option("mode", "PERMISSIVE").csv(paths)
     check_feed_columns(df.columns)
     df = df.withColumns({"file_name": F.element_at(F.split(F.input_file_name(), "/"), -1),
                          "_block": F.input_file_block_start(), "_mid": F.monotonically_increasing_id()})
-    order = Window.partitionBy("file_name").orderBy("_block", "_mid")
-    return df.withColumn("line_no", F.row_number().over(order).cast("int")).drop("_block", "_mid")
+    df = df.checkpoint(eager=True)
+    splits = df.groupBy("file_name", "_block").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    numbered = df.join(F.broadcast(splits), ["file_name", "_block"])
+    line_no = (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("int")
+    return numbered.withColumn("line_no", line_no).drop("_block", "_mid", "_first", "_offset")
 
 
 def csv_files(files: DataFrame) -> DataFrame:

@@ -66,6 +66,7 @@ def test_layer_write_modes(spark, tmp_path):
     import datetime as dt
     from shelfcast import schema as S
     from shelfcast.sources.layers import prepare_for_layer, read_layer, write_layer
+    # made-up panel rows for the test
     base = [(dt.date(2026, 1, d), "ST1", "P1", 1.0, False, False, "c", "g", "i") + (1,) * 9 for d in (1, 2)]
     df = spark.createDataFrame(base, S.ORIGIN_SCHEMA)
     root = str(tmp_path / "layers")
@@ -85,3 +86,22 @@ def test_layer_write_modes(spark, tmp_path):
     enriched_like = prepare_for_layer(df.selectExpr("*", "0 AS dow", "1 AS dom", "1 AS month", "2026 AS year",
                                                     "'x' AS season_class", "false AS in_season"), S.ENRICHED_SCHEMA)
     assert enriched_like.first().temp_c == 0.0
+
+
+def test_read_landed_csv_numbers_lines_across_splits(spark, tmp_path):
+    from shelfcast.sources.feed import read_landed_csv
+    # made-up landed files for the test; sold_qty carries the expected line number
+    header = "date_text,store_id,product_id,price,is_promo,is_day_off,category,consumer_group,inn,sold_qty,stock_qty," \
+             "received_qty,ordered_qty,receipt_count,net_sold_qty,net_stock_qty,net_received_qty,net_receipt_count"
+    for name, n in [("big.csv", 700), ("small.csv", 3)]:
+        body = [f"2026-01-02,ST1,{i:08d},1.0,false,false,A,g,x,{i},0,0,0,0,0,0,0,0" for i in range(1, n + 1)]
+        (tmp_path / name).write_text("\n".join([header] + body) + "\n", encoding="utf-8")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = read_landed_csv(spark, [str(tmp_path / "big.csv"), str(tmp_path / "small.csv")])
+        rows = df.select("file_name", "line_no", "sold_qty").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert len(rows) == 703
+    assert all(r.line_no == r.sold_qty for r in rows)
