@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast import schema as S
@@ -9,6 +11,8 @@ from shelfcast.session import new_work_dir
 from shelfcast.sources import weather as W
 from shelfcast.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def ingest_weather_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flatten the weather answers into one row per UTC hour, the latest answer winning; write the hourly table.
@@ -20,7 +24,7 @@ def ingest_weather_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     out = new_work_dir(spark, "weather_hourly")
     hourly.write.mode("overwrite").parquet(out)
     errors = W.error_answer_count(payloads).first()[0]
-    spark.sparkContext.setJobDescription(f"weather ingest: skipped {errors} error answers")
+    log.info("weather ingest: skipped %d error answers", errors)
     return spark.read.parquet(out).select("hour_utc", "temperature_c", "pressure_hpa", "fetch_id")
 
 
