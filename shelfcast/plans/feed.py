@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 from pyspark.sql import DataFrame, SparkSession
@@ -245,11 +246,11 @@ SELECT * FROM (
 
 
 def resume_interrupted_ingest(spark: SparkSession, base_dir: str, work_dir: str | None = None,
-                              stop_after_files: int | None = None) -> DataFrame:
+                              stop_after_commits: int | None = None) -> DataFrame:
     """Restartable load of the landed files; see resumable_ingest."""
     feed, files, panel = _inputs(spark, base_dir)
     work_dir = work_dir or new_work_dir(spark, "resumable_ingest")
-    return resumable_ingest(spark, feed, files, panel, work_dir, stop_after_files)
+    return resumable_ingest(spark, feed, files, panel, work_dir, stop_after_commits=stop_after_commits)
 
 
 def _read_json(spark: SparkSession, path: str):
@@ -263,16 +264,21 @@ def _write_json(spark: SparkSession, path: str, obj) -> None:
     spark.createDataFrame([(json.dumps(obj),)], "value string").coalesce(1).write.mode("overwrite").text(path)
 
 
+def _committed(spark: SparkSession, path: str) -> set[str]:
+    return {r.value for r in spark.read.text(path).collect()} if L.layer_exists(spark, path) else set()
+
+
 def resumable_ingest(spark: SparkSession, feed: DataFrame, files: DataFrame, panel: DataFrame, work_dir: str,
-                     stop_after_files: int | None = None) -> DataFrame:
+                     files_per_commit: int = 8, stop_after_commits: int | None = None) -> DataFrame:
     """Load landed files so that a stop after any committed write plus a restart equals one full load.
 
-    work_dir holds a manifest with the cut-off taken before the first attempt, one committed
-    marker per source file, and the appended rows partitioned by source file. Each file's
-    winners are written with a partition overwrite, then its marker is committed; a restart
-    recomputes the same winners with the saved cut-off, skips committed files and overwrites
-    any half-written partition, so no row is written twice. A finished load rerun is a no-op.
-    stop_after_files simulates a stop after that many committed files.
+    work_dir holds a manifest with the cut-off taken before the first attempt, a progress log
+    with one line per committed source file, and the added rows partitioned by source file.
+    Files are committed in groups: one write with dynamic partition overwrite of the group's
+    file partitions, then the group's progress lines. A restart recomputes the same winners
+    with the saved cut-off, skips committed files and overwrites any half-written partition,
+    so no row is written twice; a finished load run again writes nothing. Only rows of
+    committed files are returned. stop_after_commits simulates a stop after that many commits.
     """
     manifest_path = f"{work_dir}/_manifest"
     manifest = _read_json(spark, manifest_path)
@@ -280,24 +286,25 @@ def resumable_ingest(spark: SparkSession, feed: DataFrame, files: DataFrame, pan
         m = max_date(panel)
         manifest = {"cutoff": m.isoformat() if m else None}
         _write_json(spark, manifest_path, manifest)
-    import datetime as dt
     cutoff = dt.date.fromisoformat(manifest["cutoff"]) if manifest["cutoff"] else None
-    data_path = f"{work_dir}/rows"
-    done_path = f"{work_dir}/_committed"
-    committed = {r.value for r in spark.read.text(done_path).collect()} if L.layer_exists(spark, done_path) else set()
+    data_path, done_path = f"{work_dir}/rows", f"{work_dir}/_committed"
+    committed = _committed(spark, done_path)
     winners = FD.new_rows(feed, files, cutoff)
     pending = [r.source_file for r in winners.select("source_file").distinct().orderBy("source_file").collect()
                if r.source_file not in committed]
     if pending:
         winners = winners.where(F.col("source_file").isin(pending)).checkpoint(eager=True)
-    for i, name in enumerate(pending):
-        if stop_after_files is not None and i >= stop_after_files:
+    groups = [pending[i:i + files_per_commit] for i in range(0, len(pending), files_per_commit)]
+    for n, group in enumerate(groups):
+        if stop_after_commits is not None and n >= stop_after_commits:
             break
-        (winners.where(F.col("source_file") == name)
+        (winners.where(F.col("source_file").isin(group))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_file")
          .parquet(data_path))
-        spark.createDataFrame([(name,)], "value string").write.mode("append").text(done_path)
+        spark.createDataFrame([(f,) for f in group], "value string").coalesce(1).write.mode("append").text(done_path)
     schema = S.ORIGIN_SCHEMA
-    if not L.layer_exists(spark, data_path):
+    done = _committed(spark, done_path)
+    if not L.layer_exists(spark, data_path) or not done:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(data_path).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    rows = spark.read.parquet(data_path).where(F.col("source_file").isin(sorted(done)))
+    return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])

@@ -31,8 +31,17 @@ def test_matches_sql_on_odd_rows(spark, job, sql):
 
 def test_resume_after_stop_equals_one_load(spark, mid_dir, tmp_path):
     work = str(tmp_path / "ingest")
-    partial = P.resume_interrupted_ingest(spark, mid_dir, work_dir=work, stop_after_files=3)
+    partial = P.resume_interrupted_ingest(spark, mid_dir, work_dir=work, stop_after_commits=1)
     assert partial.count() > 0
+    # a write cut off before its commit: rows of a file that is not in the progress log
+    from pyspark.sql import functions as F
+    from shelfcast.sources.feed import new_rows
+    from shelfcast.sources.tables import read_table
+    landed = new_rows(read_table(spark, mid_dir, "landed_feed"), read_table(spark, mid_dir, "feed_files"), None)
+    names = sorted(r.source_file for r in landed.select("source_file").distinct().collect())
+    (landed.where(F.col("source_file") == names[-1]).limit(5).write.mode("append")
+     .partitionBy("source_file").parquet(work + "/rows"))
+    assert partial.count() == P.resume_interrupted_ingest(spark, mid_dir, work_dir=work, stop_after_commits=0).count()
     done = P.resume_interrupted_ingest(spark, mid_dir, work_dir=work)
     assert_same(done, mid_dir, P.INGEST_SALES_FILE_SQL)
     again = P.resume_interrupted_ingest(spark, mid_dir, work_dir=work)
