@@ -56,3 +56,52 @@ WITH p AS (SELECT product_id, COUNT(*) FILTER (WHERE is_promo) AS promo_rows, CO
        AVG(GREATEST(sold_qty, 0)) FILTER (WHERE NOT is_promo) AS regular_mean FROM origin_daily GROUP BY 1)
 SELECT *, CASE WHEN regular_mean > 0 THEN promo_mean / regular_mean - 1 END AS uplift FROM p
 """
+
+
+def stock_cover_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per pair at its last row: closing stock, mean daily sales over its last 28 rows, and days of cover.
+
+    cover_days = stock / mean sales (clipped values), null when the pair sold nothing in those rows.
+    One sort by pair and date serves both the 28-row mean and the last-row pick.
+    """
+    from shelfcast.operators.assortment import pair_ordered, pair_window
+    panel = read_table(spark, base_dir, "origin_daily")
+    w = panel.select("store_id", "product_id", "date", clip0("stock_qty").alias("stock_qty"),
+                     F.avg(clip0("sold_qty").cast("double")).over(pair_ordered().rowsBetween(-27, 0)).alias("mean_sold_28"),
+                     F.max("date").over(pair_window()).alias("_last"))
+    out = w.where(F.col("date") == F.col("_last")).drop("_last").withColumnRenamed("date", "last_date")
+    return out.withColumn("cover_days", F.when(F.col("mean_sold_28") > 0, F.col("stock_qty") / F.col("mean_sold_28")))
+
+
+STOCK_COVER_DAYS_SQL = """
+WITH w AS (SELECT store_id, product_id, date, GREATEST(stock_qty, 0) AS stock_qty,
+       AVG(GREATEST(sold_qty, 0)) OVER (PARTITION BY store_id, product_id ORDER BY date ROWS BETWEEN 27 PRECEDING AND CURRENT ROW) AS m,
+       MAX(date) OVER (PARTITION BY store_id, product_id) AS last FROM origin_daily)
+SELECT store_id, product_id, date AS last_date, stock_qty, m AS mean_sold_28, CASE WHEN m > 0 THEN stock_qty / m END AS cover_days
+FROM w WHERE date = last
+"""
+
+
+def lost_units_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per category and month: lost-sales rows and the units the pair-mean stand-in adds on them.
+
+    A missing category forms its own group. Partial aggregation keeps a large category from
+    being gathered whole into one task.
+    """
+    from shelfcast.functions import is_lost
+    from shelfcast.operators.recovery import pair_mean_fill
+    filled = pair_mean_fill(read_table(spark, base_dir, "origin_daily"))
+    lost = filled.where(is_lost())
+    return lost.groupBy("category", F.trunc("date", "month").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("lost_rows"), F.sum("sold_adj").cast("bigint").alias("added_units"))
+
+
+def _lost_units_sql() -> str:
+    from shelfcast.plans.recovery import chunk_sql
+    return f"""WITH {chunk_sql()}
+SELECT category, CAST(date_trunc('month', date) AS DATE) AS month_start, COUNT(*) AS lost_rows,
+       CAST(SUM(sold_adj) AS BIGINT) AS added_units FROM pm WHERE lost GROUP BY 1, 2
+"""
+
+
+LOST_UNITS_BY_CATEGORY_SQL = _lost_units_sql()
