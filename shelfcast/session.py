@@ -25,6 +25,20 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     )
 
 
+def size_for_input(spark: SparkSession, input_bytes: int, target_partition_bytes: int = 256 << 20) -> int:
+    """Size shuffles and scan splits for an input of input_bytes (e.g. the panel's Parquet size).
+
+    Shuffle partitions are set so each holds about target_partition_bytes before AQE coalesces
+    small ones or splits skewed ones; scan splits get the same target. Returns the partition count.
+    """
+    partitions = max(spark.sparkContext.defaultParallelism, -(-input_bytes // target_partition_bytes))
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(target_partition_bytes))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(target_partition_bytes // 2))
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    return partitions
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by spark.checkpoint.dir (cluster-wide, survives executor loss)."""
     root = spark.sparkContext.getCheckpointDir()

@@ -26,3 +26,15 @@ def test_rename_source_columns(spark):
     # made-up header in the original naming for the test
     df = spark.createDataFrame([("2026-01-01", "ST1", "1", 3)], "`Дата` string, `Магазин` string, `Товар` string, `Продано` int")
     assert rename_source_columns(df).columns == ["date", "store_id", "product_id", "sold_qty"]
+
+
+def test_size_for_input(spark):
+    from shelfcast.session import size_for_input
+    old = {k: spark.conf.get(k) for k in ["spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes",
+                                           "spark.sql.adaptive.advisoryPartitionSizeInBytes"]}
+    try:
+        assert size_for_input(spark, 100 * (1 << 40)) == 409600
+        assert size_for_input(spark, 1000) == spark.sparkContext.defaultParallelism
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
