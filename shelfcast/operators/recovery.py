@@ -138,16 +138,20 @@ def modelled_receipts(marked: DataFrame, received: str = "received_qty") -> Colu
     return (F.col(received) + spread).cast("int")
 
 
-def book_orders(marked: DataFrame, lags: DataFrame, ordered: str = "ordered_qty") -> DataFrame:
+def book_orders(marked: DataFrame, lags: DataFrame | None = None, ordered: str = "ordered_qty") -> DataFrame:
     """Adds ordered_adj: actual orders plus each chunk's demand booked int(lag) rows before the chunk start.
 
-    Chunk demand is aggregated per (pair, booking position) and joined back on the same key;
-    both sides are partitioned by the pair already, so the join adds no exchange of the panel.
+    The lag comes from `lags` (per pair) or, when it is None, from the rows' own
+    median_lag_days column. Chunk demand is aggregated per (pair, booking position) and joined
+    back on the same key; both sides are partitioned by the pair already.
     """
-    starts = marked.where(F.col("_deficit") & (F.col("pos") == F.col("chunk_start"))).select(*S.PAIR, "pos", "_q")
-    lag_rows = starts.join(lags.select(*S.PAIR, "median_lag_days"), S.PAIR, "left")
+    starts = marked.where(F.col("_deficit") & (F.col("pos") == F.col("chunk_start")))
+    if lags is None:
+        starts = starts.select(*S.PAIR, "pos", "_q", "median_lag_days")
+    else:
+        starts = starts.select(*S.PAIR, "pos", "_q").join(lags.select(*S.PAIR, "median_lag_days"), S.PAIR, "left")
     lag_int = F.coalesce(F.col("median_lag_days"), F.lit(S.DEFAULT_LAG_DAYS)).cast("int")
-    booked = lag_rows.groupBy(*S.PAIR, F.greatest(F.lit(0), F.col("pos") - lag_int).alias("pos")) \
+    booked = starts.groupBy(*S.PAIR, F.greatest(F.lit(0), F.col("pos") - lag_int).alias("pos")) \
         .agg(F.sum("_q").alias("_booked"))
     out = marked.join(booked, S.PAIR + ["pos"], "left")
     return out.withColumn("ordered_adj", (F.col(ordered) + F.coalesce("_booked", F.lit(0))).cast("int")).drop("_booked")
@@ -172,8 +176,9 @@ def rebalance_stock(df: DataFrame, stock: str = "stock_qty", received_adj: str =
         .drop("_reset", "_seg", "_x", "_S")
 
 
-def recovery_steps(panel: DataFrame, lags: DataFrame, sold_adj: str = "sold_adj") -> DataFrame:
-    """ordered_adj, received_adj and stock_adj for rows that already carry sold_adj."""
+def recovery_steps(panel: DataFrame, lags: DataFrame | None = None, sold_adj: str = "sold_adj") -> DataFrame:
+    """ordered_adj, received_adj and stock_adj for rows that already carry sold_adj (and median_lag_days
+    when no lag table is given)."""
     marked = chunk_quantities(mark_chunks(panel), sold_adj)
     marked = marked.withColumn("received_adj", modelled_receipts(marked))
     marked = book_orders(marked, lags)
