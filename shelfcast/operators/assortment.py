@@ -212,8 +212,10 @@ def dispersion_class(panel: DataFrame) -> DataFrame:
 
 
 def poisson_flag() -> Column:
+    """Poisson-like: almost always zero, or |mean - variance| / mean within the tolerance (mean 0 never divides)."""
     m, v, z = F.col("mean_sold"), F.col("var_sold"), F.col("zero_share")
-    return (z >= S.POISSON_ZERO_SHARE) | (F.abs(m - v) / m <= S.POISSON_TOLERANCE)
+    close = F.coalesce(F.when(m > 0, F.abs(m - v) / m <= S.POISSON_TOLERANCE), F.lit(False))
+    return (z >= S.POISSON_ZERO_SHARE) | close
 
 
 def approx_active_products(panel: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,6 +22,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
 
@@ -40,18 +42,30 @@ def size_for_input(spark: SparkSession, input_bytes: int, target_partition_bytes
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by spark.checkpoint.dir (cluster-wide, survives executor loss)."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir()
+    """The shared folder named by spark.checkpoint.dir (cluster-wide, survives executor loss).
+
+    In local mode, where executors and driver share one machine, an unset directory is replaced
+    by a fresh temporary folder; on a cluster the setting is required.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; the jobs need a shared folder for layers and checkpoints")
+        conf_root = spark.conf.get("spark.checkpoint.dir", None)
+        if conf_root:
+            sc.setCheckpointDir(conf_root)
+        elif sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="shelfcast-checkpoints-"))
+        else:
+            raise RuntimeError("spark.checkpoint.dir is not set; the jobs need a shared folder for layers and checkpoints")
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure DataFrame.checkpoint() has a directory; returns it."""
+    return checkpoint_root(spark)
+
+
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/shelfcast-work/{job}-{uuid.uuid4().hex[:12]}"

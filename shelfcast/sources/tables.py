@@ -5,11 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.session import checkpoint_root
+
 TABLES = ["origin_daily", "landed_feed", "feed_files", "weather_payloads", "model_registry", "forecast_log"]
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """One Parquet table of the folder; column pruning and filters reach the scan."""
+    """One Parquet table of the folder; column pruning and filters reach the scan.
+
+    Also makes sure the session has its checkpoint folder, which the jobs use to cut lineage.
+    """
+    checkpoint_root(spark)
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 

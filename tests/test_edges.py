@@ -62,10 +62,12 @@ def test_dispersion_boundaries(spark):
     ratio = [1, 3] * 10                      # mean 2, var 1 -> 0.5
     exact = [0, 2, 3] * 5 + [2] * 5          # mean 1.75, var_pop 1.1875 -> 0.3214
     rows = []
-    for name, series in [("z95", zero95), ("z90", zero90), ("const", constant), ("ratio", ratio), ("mix", exact)]:
+    never = [0] * 20                         # mean 0: Poisson by its zero share, no division
+    for name, series in [("z95", zero95), ("z90", zero90), ("const", constant), ("ratio", ratio), ("mix", exact),
+                         ("never", never)]:
         rows += [(i, "S", name, 1, v, 1, 0, 0) for i, v in enumerate(series)]
     got = {r.product_id: r.is_poisson for r in A.dispersion_class(panel(spark, rows)).collect()}
-    assert got == {"z95": True, "z90": False, "const": False, "ratio": False, "mix": False}
+    assert got == {"z95": True, "z90": False, "const": False, "ratio": False, "mix": False, "never": True}
 
 
 def test_deficit_runs_of_14_15_and_29(spark):
@@ -121,3 +123,15 @@ def test_constant_feature_scales_to_zero(spark):
     out = FT.minmax_apply(df.union(spark.createDataFrame([(5.0, 7.0)], "a double, b double")), params).collect()
     assert [r.a for r in out] == [0.0, 0.5, 1.0, 2.0]
     assert [r.b for r in out] == [0.0, 0.0, 0.0, 0.0]
+
+
+def test_standardize_and_one_hot_expressions(spark):
+    from shelfcast.operators.standardize import one_hot, standardized
+    df = panel(spark, [(i, "S", "P", p, 1, 1, 0, 0) for i, p in enumerate([1.0, 3.0, 5.0])])
+    df = df.withColumn("dow", F.weekday("date"))
+    out = df.withColumns(standardized(df, ["price"])).withColumns(one_hot(df, "dow", [0, 1, 2]))
+    rows = out.orderBy("date").collect()
+    z = [r.price_z for r in rows]
+    assert z[1] == 0.0 and abs(z[0] + z[2]) < 1e-12 and abs(z[2] - 1.224744871391589) < 1e-9
+    # 2025-01-01 is a Wednesday (2): the one-hot for an unlisted weekday is all zeros
+    assert [(r.dow_is_0, r.dow_is_1, r.dow_is_2) for r in rows] == [(0.0, 0.0, 1.0), (0.0, 0.0, 0.0), (0.0, 0.0, 0.0)]

@@ -38,3 +38,11 @@ def test_size_for_input(spark):
     finally:
         for k, v in old.items():
             spark.conf.set(k, v)
+
+
+def test_command_line_runs_a_job(spark, small_dir, tmp_path):
+    from shelfcast.__main__ import find_job, main
+    assert find_job("pair_sales_totals").__name__ == "pair_sales_totals"
+    out = str(tmp_path / "totals")
+    assert main(["pair_sales_totals", small_dir, out]) == 0
+    assert spark.read.parquet(out).count() == find_job("pair_sales_totals")(spark, small_dir).count()
