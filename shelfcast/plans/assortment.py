@@ -210,6 +210,19 @@ def null_count_profile(spark: SparkSession, base_dir: str) -> DataFrame:
         A.null_count_profile(read_table(spark, base_dir, "landed_feed"), "landed_feed"))
 
 
+def _null_count_sql() -> str:
+    from shelfcast.sources.feed import FEED_FILE_SCHEMA
+    tables = {"origin_daily": S.ORIGIN_COLUMNS,
+              "landed_feed": ["file_name", "line_no"] + [f.name for f in FEED_FILE_SCHEMA.fields]}
+    parts = [f"SELECT '{t}' AS table_name, '{c}' AS column_name, COUNT(*) AS rows, "
+             f"COUNT(*) FILTER (WHERE \"{c}\" IS NULL) AS nulls FROM {t}"
+             for t, cols in tables.items() for c in cols]
+    return "\nUNION ALL\n".join(parts)
+
+
+NULL_COUNT_PROFILE_SQL = _null_count_sql()
+
+
 def panel_date_range(spark: SparkSession, base_dir: str) -> DataFrame:
     """First and last date, rows and store-product pairs of the panel."""
     return A.panel_date_range(_panel(spark, base_dir))

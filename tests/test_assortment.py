@@ -22,6 +22,7 @@ CASES = [
     (P.last_30_dates_slice, P.LAST_30_DATES_SLICE_SQL),
     (P.dispersion_class, P.DISPERSION_CLASS_SQL),
     (P.dispersion_class_counts, P.DISPERSION_CLASS_COUNTS_SQL),
+    (P.null_count_profile, P.NULL_COUNT_PROFILE_SQL),
 ]
 
 
