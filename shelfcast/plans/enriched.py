@@ -57,23 +57,30 @@ def _new_rows(spark, base_dir):
     return FD.new_rows(feed, files, max_date(panel)).select(*S.ORIGIN_COLUMNS)
 
 
-def build_new_days(spark: SparkSession, base_dir: str, enriched: DataFrame | None = None) -> DataFrame:
-    enriched = enriched if enriched is not None else build_enriched(spark, base_dir)
+def build_new_days(spark: SparkSession, base_dir: str, season_classes: DataFrame | None = None) -> DataFrame:
+    """Enriched rows of the new days for pairs with a season class in the history."""
+    if season_classes is None:
+        season_classes = EN.pair_season_classes(build_enriched(spark, base_dir))
     daily = daily_weather_from_payloads(read_table(spark, base_dir, "weather_payloads"))
-    return EN.enrich_new_days(_new_rows(spark, base_dir), EN.pair_season_classes(enriched), daily)
+    return EN.enrich_new_days(_new_rows(spark, base_dir), season_classes, daily)
 
 
 def prepare_new_days(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clean and enrich newly arrived days of known pairs, reusing each pair's season class; append to the layer."""
-    enriched = build_enriched(spark, base_dir)
-    new = build_new_days(spark, base_dir, enriched)
+    """Clean and enrich newly arrived days of known pairs, reusing each pair's season class; append to the layer.
+
+    The history is reduced to one season class per pair (checkpointed: it is small and read by
+    the join and by the pair-count report) instead of keeping the whole enriched history.
+    """
+    classes = EN.pair_season_classes(build_enriched(spark, base_dir)).checkpoint(eager=True)
+    new = build_new_days(spark, base_dir, classes)
     out = new_work_dir(spark, "enriched_new")
     L.append_layer(new, out)
     written = L.read_layer(spark, out, ENRICHED_SCHEMA)
-    new_pairs = _new_rows(spark, base_dir).select(*S.PAIR).distinct()
-    known = enriched.select(*S.PAIR).distinct()
-    log.info("new days: %d new pairs, %d known pairs, %d common", new_pairs.count(), known.count(),
-             new_pairs.join(known, S.PAIR, "left_semi").count())
+    flags = _new_rows(spark, base_dir).select(*S.PAIR, F.lit(True).alias("n"), F.lit(False).alias("k")).unionByName(
+        classes.select(*S.PAIR, F.lit(False).alias("n"), F.lit(True).alias("k")))
+    c = flags.groupBy(*S.PAIR).agg(F.max("n").alias("n"), F.max("k").alias("k")).agg(
+        F.count_if("n").alias("new"), F.count_if("k").alias("known"), F.count_if(F.col("n") & F.col("k")).alias("common")).first()
+    log.info("new days: %d new pairs, %d known pairs, %d common", c.new, c.known, c.common)
     return written
 
 
@@ -84,11 +91,18 @@ def recovery_attributes(enriched: DataFrame) -> DataFrame:
     return disp.join(lags, S.PAIR, "inner")
 
 
+def history_pair_dims(enriched: DataFrame) -> DataFrame:
+    """One row per history pair: season class, dispersion class and median lag (small; checkpointed)."""
+    base = enriched.repartition(*S.PAIR)
+    dims = EN.pair_season_classes(base).join(recovery_attributes(base), S.PAIR, "inner")
+    return dims.checkpoint(eager=True)
+
+
 def prepare_new_days_recovery(spark: SparkSession, base_dir: str) -> DataFrame:
     """New days as recovery-layer rows: known pairs with their dispersion class and lag, corrections equal to raw."""
-    enriched = build_enriched(spark, base_dir)
-    new = build_new_days(spark, base_dir, enriched)
-    rows = new.join(recovery_attributes(enriched), S.PAIR, "inner")
+    dims = history_pair_dims(build_enriched(spark, base_dir))
+    new = build_new_days(spark, base_dir, dims.select(*S.PAIR, "season_class"))
+    rows = new.join(dims.select(*S.PAIR, "is_poisson", "median_lag_days"), S.PAIR, "inner")
     rows = rows.select(*S.KEY, "is_poisson", "median_lag_days", F.col("sold_qty").alias("sold_adj"),
                        F.col("ordered_qty").alias("ordered_adj"), F.col("received_qty").alias("received_adj"),
                        F.col("stock_qty").alias("stock_adj"))
