@@ -185,18 +185,23 @@ def recovery_steps(panel: DataFrame, lags: DataFrame | None = None, sold_adj: st
     return rebalance_stock(marked, sold_adj=sold_adj)
 
 
-def _uniform(seed: int, cols: list[str]) -> Column:
-    """A uniform number in (0, 1) from a 64-bit hash of the seed and the row key: same key, same value."""
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
+def _uniform(seed: int, cols: list[str], stream: int = 0) -> Column:
+    """A uniform number in (0, 1) from a 64-bit hash of the seed, a stream number and the row key."""
+    h = F.xxhash64(F.lit(seed), F.lit(stream), *[F.col(c) for c in cols])
     return (F.shiftrightunsigned(h, 11).cast("double") + 0.5) / float(1 << 53)
 
 
+# Above this mean the draw uses the normal approximation N(mu, mu), whose skew 1/sqrt(mu) is below 0.02.
+NORMAL_DRAW_ABOVE = 2500.0
+
+
 def poisson_draw(mu: str | Column, seed: int, key_cols: list[str] = S.KEY) -> Column:
-    """Inverse-CDF Poisson draw with a hash-derived uniform: reproducible however the data is split.
+    """Reproducible Poisson draw around mu from hash-derived uniforms: same key, same draw, however split.
 
-    The probabilities are built in log space (log p_k = log p_(k-1) + log mu - log k), so a
-    large mean does not underflow; k runs to mu + 12 sqrt(mu) + 12, beyond which the tail
-    mass is negligible.
+    Up to NORMAL_DRAW_ABOVE it inverts the CDF exactly; the probabilities are built in log
+    space (log p_k = log p_(k-1) + log mu - log k), so a large mean does not underflow, and k runs
+    to mu + 12 sqrt(mu) + 12, beyond which the tail mass is negligible. Above it, a Box-Muller
+    normal draw with mean and variance mu keeps the work per row constant.
     """
     m = F.col(mu) if isinstance(mu, str) else mu
     u = _uniform(seed, key_cols)
@@ -208,5 +213,8 @@ def poisson_draw(mu: str | Column, seed: int, key_cols: list[str] = S.KEY) -> Co
         cdf = acc["cdf"] + F.exp(lp)
         return F.struct(lp.alias("lp"), cdf.alias("cdf"), (acc["n"] + F.when(cdf < u, 1).otherwise(0)).alias("n"))
 
-    draw = F.aggregate(F.sequence(F.lit(0), kmax), init, step, lambda acc: acc["n"])
+    exact = F.aggregate(F.sequence(F.lit(0), kmax), init, step, lambda acc: acc["n"])
+    z = F.sqrt(F.log(u) * -2.0) * F.cos(_uniform(seed, key_cols, stream=1) * (2 * 3.141592653589793))
+    normal = F.greatest(F.lit(0.0), F.round(m + F.sqrt(m) * z))
+    draw = F.when(m > NORMAL_DRAW_ABOVE, normal).otherwise(exact)
     return F.when(m.isNull() | (m <= 0), F.lit(0)).otherwise(draw).cast("int")

@@ -116,6 +116,37 @@ def test_edge_cases_of_matching(spark):
                    (dt.date(2025, 1, 6), dt.date(2025, 1, 9)): 4}
 
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+_series = st.lists(st.tuples(st.integers(0, 6), st.integers(-2, 9), st.integers(0, 3), st.integers(0, 4)),
+                   min_size=1, max_size=25)
+
+
+@settings(max_examples=25, deadline=None)
+@given(_series)
+def test_fifo_property(spark, series):
+    rows = [(dt.date(2025, 1, 1) + dt.timedelta(days=i), "S", "P", sold, stock, o, r)
+            for i, (o, r, sold, stock) in enumerate(series)]
+    df = spark.createDataFrame(rows, "date date, store_id string, product_id string, sold_qty int, stock_qty int, "
+                                     "ordered_qty int, received_qty int")
+    got = {(r.order_date, r.receipt_date): r.units for r in R.delivery_matches(df).collect()}
+    assert got == fifo_loop([(d, o, r) for d, _, _, _, _, o, r in rows])
+
+
+@settings(max_examples=25, deadline=None)
+@given(_series)
+def test_stock_property(spark, series):
+    rows = [(dt.date(2025, 1, 1) + dt.timedelta(days=i), "S", "P", sold, stock, o, r)
+            for i, (o, r, sold, stock) in enumerate(series)]
+    df = spark.createDataFrame(rows, "date date, store_id string, product_id string, sold_qty int, stock_qty int, "
+                                     "ordered_qty int, received_qty int")
+    marked = R.mark_chunks(df).withColumn("received_adj", df.received_qty).withColumn("sold_adj", df.sold_qty)
+    got = [r.stock_adj for r in R.rebalance_stock(marked).orderBy("date").collect()]
+    want = stock_loop([(max(r[4], 0), r[6], r[3], max(r[3], 0) == 0 and max(r[4], 0) == 0) for r in rows])
+    assert got == want
+
+
 def test_approx_median_within_rank_error(spark, mid_dir):
     matches = P.delivery_lag_matching(spark, mid_dir).collect()
     by_pair = {}
@@ -144,10 +175,11 @@ def test_poisson_draw_statistics_and_reproducibility(spark, mid_dir):
     assert sorted(rows) == sorted(again)
 
 
-def test_poisson_draw_large_mean(spark):
-    df = spark.range(4000).selectExpr("CAST(id AS STRING) AS k", "900.0 AS mu")
+@pytest.mark.parametrize("mu", [900.0, 40000.0])
+def test_poisson_draw_large_mean(spark, mu):
+    df = spark.range(4000).selectExpr("CAST(id AS STRING) AS k", f"{mu} AS mu")
     draws = [r.d for r in df.select(R.poisson_draw("mu", 3, ["k"]).alias("d")).collect()]
     mean = sum(draws) / len(draws)
     var = sum((d - mean) ** 2 for d in draws) / len(draws)
-    assert abs(mean - 900) < 4 * math.sqrt(900 / 4000)
-    assert 800 < var < 1000
+    assert abs(mean - mu) < 4 * math.sqrt(mu / 4000)
+    assert 0.9 * mu < var < 1.1 * mu
