@@ -32,7 +32,7 @@ def read_layer(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     """A layer with its fixed schema; an absent layer reads as empty."""
     if not layer_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    return spark.read.schema(schema).parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
 def create_layer(spark: SparkSession, path: str, schema: T.StructType) -> None:

@@ -83,6 +83,10 @@ class ModelRegistry:
         self._rewrite(self.entries().unionByName(row))
         return new_id
 
+    def exists(self, load_id: int) -> bool:
+        """Whether an entry with this id is registered."""
+        return self.entries().where(F.col("load_id") == load_id).limit(1).count() > 0
+
     def latest(self) -> DataFrame:
         return latest_entry(self.entries())
 

@@ -74,11 +74,13 @@ def test_read_landed_csv_numbers_lines(spark, tmp_path):
 def test_layer_write_modes(spark, tmp_path):
     import datetime as dt
     from shelfcast import schema as S
-    from shelfcast.sources.layers import prepare_for_layer, read_layer, write_layer
+    from shelfcast.sources.layers import create_layer, prepare_for_layer, read_layer, write_layer
     # made-up panel rows for the test
     base = [(dt.date(2026, 1, d), "ST1", "P1", 1.0, False, False, "c", "g", "i") + (1,) * 9 for d in (1, 2)]
     df = spark.createDataFrame(base, S.ORIGIN_SCHEMA)
     root = str(tmp_path / "layers")
+    create_layer(spark, root + "/origin", S.ORIGIN_SCHEMA)
+    assert read_layer(spark, root + "/origin", S.ORIGIN_SCHEMA).count() == 0
     write_layer(spark, df, root, "origin")
     # a date equal to the layer maximum is dropped by the incremental load and replaced by the forced one
     again = spark.createDataFrame([(dt.date(2026, 1, 2), "ST1", "P1", 9.0, False, False, "c", "g", "i") + (5,) * 9,

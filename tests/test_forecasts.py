@@ -66,3 +66,4 @@ def test_registry_ids_are_not_reused(spark, tmp_path):
     third = reg.save(PipelineModel(stages=[model]), "third")
     assert (first, second, third) == (1, 2, 3)
     assert reg.load()[0] == third
+    assert reg.exists(first) and not reg.exists(second)
