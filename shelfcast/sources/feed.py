@@ -51,19 +51,31 @@ def list_landing_folder(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def read_landed_csv(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """Landed CSV files as feed lines: file_name, line_no (1-based, header excluded) and the text columns.
-
-    Dates stay text here; they are parsed by parse_lines with the two accepted formats. A large
-    file is read in several splits by several tasks; a line's number is the number of lines in
-    the file's earlier splits plus its position within its own split. Only a per-split count
-    table (one row per split, a size bound set by the file sizes, not the rows) is aggregated
-    and broadcast, so no file is ever gathered into one task. The numbered rows are
-    checkpointed so split positions are fixed before they are used twice.
+    """Landed CSV files as feed lines: file_name, line_no (1-based, header excluded) and the typed columns.
+
+    Columns are taken by header name, not position: headers in the original naming are renamed,
+    the date, store and product columns must be present (else MissingColumnsError), other value
+    columns default to null, and values are cast with try_cast so a malformed value becomes null
+    and the line is quarantined later. Dates stay text here; parse_lines reads the two formats.
+
+    A large file is read in several splits by several tasks; a line's number is the number of
+    lines in the file's earlier splits plus its position within its own split. Only a per-split
+    count table (one row per split) is aggregated and broadcast, so no file is gathered into one
+    task. The numbered rows are checkpointed so split positions are fixed before they are used twice.
     """
-    df = spark.read.schema(FEED_FILE_SCHEMA).option("header", True).option("mode", "PERMISSIVE").csv(paths)
-    check_feed_columns(df.columns)
-    df = df.withColumns({"file_name": F.element_at(F.split(F.input_file_name(), "/"), -1),
-                         "_block": F.input_file_block_start(), "_mid": F.monotonically_increasing_id()})
+    from shelfcast.sources.tables import rename_source_columns
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(paths)
+    raw = rename_source_columns(raw)
+    if "date" in raw.columns and "date_text" not in raw.columns:
+        raw = raw.withColumnRenamed("date", "date_text")
+    check_feed_columns(raw.columns)
+    typed = [F.col("date_text").cast("string").alias("date_text")]
+    for f in FEED_FILE_SCHEMA.fields[1:]:
+        src = F.expr(f"try_cast(`{f.name}` AS {f.dataType.simpleString()})") if f.name in raw.columns \
+            else F.lit(None).cast(f.dataType)
+        typed.append(src.alias(f.name))
+    df = raw.select(*typed, F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
+                    F.input_file_block_start().alias("_block"), F.monotonically_increasing_id().alias("_mid"))
     df = df.checkpoint(eager=True)
     splits = df.groupBy("file_name", "_block").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)

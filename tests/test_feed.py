@@ -116,3 +116,22 @@ def test_read_landed_csv_numbers_lines_across_splits(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert len(rows) == 703
     assert all(r.line_no == r.sold_qty for r in rows)
+
+
+def test_read_landed_csv_by_header_name(spark, tmp_path):
+    from shelfcast.sources.feed import MissingColumnsError, read_landed_csv, valid_lines
+    # made-up file for the test: original-language headers in another order, a malformed number, no inn column
+    lines = ["Товар,Магазин,Дата,Продано,Цена,Акция,Выходной,Остаток,Поступило,Заказ,КоличествоЧеков,"
+             "ПроданоСеть,ОстатокСеть,ПоступилоСеть,КоличествоЧековСеть",
+             "00000001,ST1,2026-01-02,4,9.5,false,true,3,0,0,2,8,6,0,4",
+             "00000002,ST1,2026-01-02,x,9.5,false,true,3,0,0,2,8,6,0,4"]
+    path = tmp_path / "ru.csv"
+    path.write_text("\n".join(lines) + "\n", encoding="utf-8")
+    rows = sorted(read_landed_csv(spark, str(path)).collect(), key=lambda r: r.line_no)
+    assert [(r.line_no, r.product_id, r.store_id, r.date_text, r.sold_qty, r.price, r.inn) for r in rows] == [
+        (1, "00000001", "ST1", "2026-01-02", 4, 9.5, None), (2, "00000002", "ST1", "2026-01-02", None, 9.5, None)]
+    assert valid_lines(read_landed_csv(spark, str(path))).count() == 1
+    bad = tmp_path / "bad.csv"
+    bad.write_text("Магазин,Продано\nST1,1\n", encoding="utf-8")
+    with pytest.raises(MissingColumnsError):
+        read_landed_csv(spark, str(bad))
