@@ -120,3 +120,50 @@ def stream_feed_to_origin(spark: SparkSession, folder: str, files: DataFrame, pa
 
     _run(_file_stream(spark, folder, LANDED_FEED_SCHEMA, glob, files_per_batch), handler, checkpoint)
     return L.read_layer(spark, table, S.ORIGIN_SCHEMA)
+
+
+def _number_lines(batch: DataFrame) -> DataFrame:
+    """line_no per file from split start offsets and row order within each split (see read_landed_csv)."""
+    from pyspark.sql import Window
+    df = batch.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    splits = df.groupBy("file_name", "_block").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    numbered = df.join(F.broadcast(splits), ["file_name", "_block"])
+    return numbered.withColumn("line_no", (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("int")) \
+        .drop("_block", "_mid", "_first", "_offset")
+
+
+def stream_landed_csv(spark: SparkSession, landing_dir: str, panel: DataFrame, table: str, checkpoint: str,
+                      files_per_batch: int | None = None) -> DataFrame:
+    """Load sales CSV files as they land in a folder into the history layer; returns the rows added so far.
+
+    Files need the standard header (date_text, store_id, product_id, then the value columns);
+    only lower-case .csv names directly in the folder are read. Each micro-batch numbers its
+    files' lines, quarantines bad lines, keeps one winner per key (later modification time, then
+    file name, then line) and appends the rows dated after the current high-water mark (the
+    stored panel plus rows appended by earlier batches). The file source's checkpoint makes each
+    file count once across restarts.
+    """
+    from shelfcast.sources.feed import FEED_FILE_SCHEMA
+    reader = (spark.readStream.schema(FEED_FILE_SCHEMA).option("header", True).option("enforceSchema", False)
+              .option("pathGlobFilter", "*.csv"))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.csv(landing_dir).select(
+        "*", F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("_metadata.file_block_start").alias("_block"))
+    stored_max = panel.agg(F.max("date")).first()[0]
+
+    def handler(batch: DataFrame, epoch: int) -> None:
+        sess = batch.sparkSession
+        lines = _number_lines(batch)
+        listing = lines.select("file_name", "modified_at").distinct()
+        added = L.read_layer(sess, table, S.ORIGIN_SCHEMA).agg(F.max("date")).first()[0]
+        hw = max([d for d in (stored_max, added) if d is not None], default=None)
+        rows = FD.new_rows(lines.drop("modified_at"), listing, hw).select(*S.ORIGIN_COLUMNS)
+        L.append_layer(rows, table)
+
+    _run(stream, handler, checkpoint)
+    return L.read_layer(spark, table, S.ORIGIN_SCHEMA)
