@@ -1,9 +1,11 @@
 """Model registry: saved forecast model bundles keyed by an increasing load_id.
 
-Entries live in a Parquet table (load_id, created_at, comment, artifact). Bundles saved by
-this library are Spark ML PipelineModels under `bundles/load_id=N`; their artifact holds the
-bundle path. Ids are never reused: the next id follows the largest id ever issued, which is
-kept in a sequence file, so deleting the newest model leaves a gap.
+The registry is an append-only Parquet table: a save appends an entry (load_id, created_at,
+comment, artifact), a delete appends a tombstone for the id. Nothing is rewritten, so
+concurrent readers always see a consistent table. Ids are never reused: the next id follows
+the largest id ever written, tombstones included, so deleting the newest model leaves a gap.
+Bundles saved by this library are Spark ML PipelineModels under `bundles/load_id=N`; their
+artifact holds the bundle path.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ REGISTRY_SCHEMA = T.StructType([
     T.StructField("load_id", T.LongType()), T.StructField("created_at", T.TimestampType()),
     T.StructField("comment", T.StringType()), T.StructField("artifact", T.BinaryType()),
 ])
+LOG_SCHEMA = T.StructType(REGISTRY_SCHEMA.fields + [T.StructField("deleted", T.BooleanType())])
 
 
 def latest_entry(entries: DataFrame) -> DataFrame:
@@ -41,46 +44,44 @@ class ModelRegistry:
         self._made_here: set[str] = set()
 
     @property
-    def entries_path(self) -> str:
+    def log_path(self) -> str:
         return f"{self.root}/entries"
 
+    def _log(self) -> DataFrame:
+        if not layer_exists(self.spark, self.log_path):
+            return self.spark.createDataFrame([], LOG_SCHEMA)
+        return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
+
+    def _append(self, rows: DataFrame) -> None:
+        rows.select(*[F.col(f.name).cast(f.dataType) for f in LOG_SCHEMA.fields]).coalesce(1) \
+            .write.mode("append").parquet(self.log_path)
+
     def entries(self) -> DataFrame:
-        if not layer_exists(self.spark, self.entries_path):
-            return self.spark.createDataFrame([], REGISTRY_SCHEMA)
-        return self.spark.read.schema(REGISTRY_SCHEMA).parquet(self.entries_path)
+        """Live entries: saved and not deleted."""
+        log = self._log()
+        gone = log.where(F.col("deleted")).select("load_id")
+        return log.where(~F.col("deleted")).join(gone, "load_id", "left_anti") \
+            .select(*[f.name for f in REGISTRY_SCHEMA.fields])
 
     def seed(self, existing: DataFrame) -> None:
         """Start the registry from stored entries (e.g. a registry table exported from another store)."""
-        existing.select(*[F.col(f.name).cast(f.dataType) for f in REGISTRY_SCHEMA.fields]) \
-            .write.mode("overwrite").parquet(self.entries_path)
-        top = existing.agg(F.max("load_id")).first()[0]
-        self._write_sequence(max(int(top or 0), self._read_sequence()))
-
-    def _read_sequence(self) -> int:
-        path = f"{self.root}/_sequence"
-        if not layer_exists(self.spark, path):
-            return 0
-        return max(int(r.value) for r in self.spark.read.text(path).collect())
-
-    def _write_sequence(self, value: int) -> None:
-        self.spark.createDataFrame([(str(value),)], "value string").coalesce(1).write.mode("overwrite") \
-            .text(f"{self.root}/_sequence")
+        self._append(existing.select(*[F.col(f.name).cast(f.dataType) for f in REGISTRY_SCHEMA.fields])
+                     .withColumn("deleted", F.lit(False)))
 
-    def _rewrite(self, entries: DataFrame) -> None:
-        staged = entries.checkpoint(eager=True)
-        staged.write.mode("overwrite").parquet(self.entries_path)
+    def _next_id(self) -> int:
+        top = self._log().agg(F.max("load_id")).first()[0]
+        return int(top or 0) + 1
 
     def save(self, model, comment: str | None = None) -> int:
         """Save a Spark ML model as a new bundle and entry; returns its load_id."""
-        top = self.entries().agg(F.max("load_id")).first()[0]
-        new_id = max(self._read_sequence(), int(top or 0)) + 1
+        new_id = self._next_id()
         path = f"{self.root}/bundles/load_id={new_id}"
         model.write().overwrite().save(path)
         self._made_here.add(path)
-        self._write_sequence(new_id)
         row = self.spark.createDataFrame(
-            [(new_id, dt.datetime.now(dt.timezone.utc), comment, json.dumps({"bundle": path}).encode())], REGISTRY_SCHEMA)
-        self._rewrite(self.entries().unionByName(row))
+            [(new_id, dt.datetime.now(dt.timezone.utc), comment, json.dumps({"bundle": path}).encode(), False)],
+            LOG_SCHEMA)
+        self._append(row)
         return new_id
 
     def exists(self, load_id: int) -> bool:
@@ -114,9 +115,9 @@ class ModelRegistry:
         return load_id, PipelineModel.load(path)
 
     def delete(self, load_id: int) -> None:
-        """Remove an entry and its bundle; the id is not reused."""
+        """Remove an entry (a tombstone is appended) and the bundle if this registry object saved it."""
         path = self.bundle_path(load_id)
-        self._rewrite(without_entry(self.entries(), load_id))
+        self._append(self.spark.createDataFrame([(load_id, None, None, None, True)], LOG_SCHEMA))
         if path and path in self._made_here:
             jvm = self.spark.sparkContext._jvm
             hpath = jvm.org.apache.hadoop.fs.Path(path)
