@@ -105,7 +105,8 @@ def stream_feed_to_origin(spark: SparkSession, folder: str, files: DataFrame, pa
         done = set()
         if L.layer_exists(sess, progress):
             done = {r.batch_day for r in sess.read.parquet(progress).collect()}
-        lines = batch.join(listing, "file_name", "inner")
+        # Materialised once: every day group of the micro-batch reads it.
+        lines = batch.join(listing, "file_name", "inner").checkpoint(eager=True)
         days = sorted(r.batch_day for r in lines.select("batch_day").distinct().collect())
         for day in days:
             if day in done:
