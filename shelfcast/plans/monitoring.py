@@ -105,3 +105,40 @@ SELECT category, CAST(date_trunc('month', date) AS DATE) AS month_start, COUNT(*
 
 
 LOST_UNITS_BY_CATEGORY_SQL = _lost_units_sql()
+
+
+def promo_uplift_by_weekday(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per product and weekday (Monday 0): mean clipped units on promotion and on other days, and the uplift.
+
+    Comparing within a weekday keeps weekend effects out of the promotion effect.
+    """
+    from shelfcast.functions import weekday_mon0
+    panel = read_table(spark, base_dir, "origin_daily")
+    sold = clip0("sold_qty").cast("double")
+    g = panel.groupBy("product_id", weekday_mon0("date").alias("dow")).agg(
+        F.count_if(F.col("is_promo")).alias("promo_rows"), F.count_if(~F.col("is_promo")).alias("regular_rows"),
+        F.avg(F.when(F.col("is_promo"), sold)).alias("promo_mean"), F.avg(F.when(~F.col("is_promo"), sold)).alias("regular_mean"))
+    return g.withColumn("uplift", F.when(F.col("regular_mean") > 0, F.col("promo_mean") / F.col("regular_mean") - 1))
+
+
+PROMO_UPLIFT_BY_WEEKDAY_SQL = """
+WITH p AS (SELECT product_id, CAST(isodow(date) - 1 AS INT) AS dow,
+       COUNT(*) FILTER (WHERE is_promo) AS promo_rows, COUNT(*) FILTER (WHERE NOT is_promo) AS regular_rows,
+       AVG(GREATEST(sold_qty, 0)) FILTER (WHERE is_promo) AS promo_mean,
+       AVG(GREATEST(sold_qty, 0)) FILTER (WHERE NOT is_promo) AS regular_mean FROM origin_daily GROUP BY 1, 2)
+SELECT *, CASE WHEN regular_mean > 0 THEN promo_mean / regular_mean - 1 END AS uplift FROM p
+"""
+
+
+def delivery_lag_by_store(spark: SparkSession, base_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Per store over its FIFO receipt/order matches: matches, units, mean lag and an approximate median lag.
+
+    The median is a mergeable percentile sketch (rank error at most matches / accuracy), so a
+    store holding a large share of all matches is combined map-side, not gathered into one task.
+    """
+    from shelfcast.operators.recovery import delivery_matches
+    matches = delivery_matches(read_table(spark, base_dir, "origin_daily"))
+    return matches.groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("matches"), F.sum("units").cast("bigint").alias("units"),
+        F.avg("lag_days").alias("mean_lag_days"),
+        F.percentile_approx("lag_days", 0.5, accuracy).cast("int").alias("approx_median_lag"))
