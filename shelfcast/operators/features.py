@@ -172,12 +172,3 @@ def unseen_value_drops(history: DataFrame, new: DataFrame) -> DataFrame:
                              left.alias("kept_after"))
         out = part if out is None else out.unionByName(part)
     return out.orderBy("_o").drop("_o")
-
-
-def known_values_filter(history: DataFrame, new: DataFrame) -> DataFrame:
-    """New rows whose five categorical values all occurred in history (null category never does)."""
-    out = new
-    for c in ENCODED_COLUMNS:
-        known = history.select(c).where(F.col(c).isNotNull()).distinct()
-        out = out.join(known, c, "left_semi")
-    return out

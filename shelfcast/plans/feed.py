@@ -150,15 +150,24 @@ def new_feed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 def ingest_sales_file(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load all landed sales files: parse, quarantine, drop late rows, one winner per key, append to history.
 
-    The added rows are appended to a history layer in the shared work folder (date partitions
-    after the panel's last date) and the appended rows are returned, read back from the layer.
+    The added rows are appended to a history layer in the shared work folder and returned, read
+    back from the layer; quarantined lines go to a quarantine table beside it with their reason.
     """
     rows = new_feed_rows(spark, base_dir)
     out = new_work_dir(spark, "origin_daily")
+    _write_quarantine(read_table(spark, base_dir, "landed_feed"), out + "_quarantine")
     L.append_layer(rows, out)
     return L.read_layer(spark, out, S.ORIGIN_SCHEMA)
 
 
+def _write_quarantine(feed: DataFrame, path: str) -> None:
+    """Keep the lines held back by the load (bad date, missing id or value) with the reason, for review."""
+    q = FD.quarantined_lines(feed)
+    reason = (F.when(F.col("date").isNull(), F.lit("bad_date"))
+              .when(~FD.has_ids(), F.lit("missing_id")).otherwise(F.lit("missing_value")))
+    q.withColumn("reason", reason).write.mode("append").parquet(path)
+
+
 INGEST_SALES_FILE_SQL = f"""
 WITH {_WINNERS_SQL}
 SELECT {_ORIGIN_COLS_SQL} FROM w WHERE date > (SELECT MAX(date) FROM origin_daily)
@@ -175,6 +184,7 @@ def force_load_origin(spark: SparkSession, base_dir: str) -> DataFrame:
     feed, files, panel = _inputs(spark, base_dir)
     winners = FD.new_rows(feed, files, None).select(*S.ORIGIN_COLUMNS).checkpoint(eager=True)
     out = new_work_dir(spark, "origin_daily")
+    _write_quarantine(feed, out + "_quarantine")
     touched = winners.select("date").distinct()
     L.append_layer(panel.join(touched, "date", "left_semi"), out)
     L.upsert_layer(spark, winners, out, S.ORIGIN_SCHEMA)

@@ -61,11 +61,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure DataFrame.checkpoint() has a directory; returns it."""
-    return checkpoint_root(spark)
-
-
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/shelfcast-work/{job}-{uuid.uuid4().hex[:12]}"

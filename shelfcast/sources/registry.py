@@ -31,10 +31,6 @@ def latest_entry(entries: DataFrame) -> DataFrame:
     return entries.orderBy(F.desc("load_id")).limit(1).select("load_id", "created_at", "comment")
 
 
-def without_entry(entries: DataFrame, load_id: int) -> DataFrame:
-    return entries.where(F.col("load_id") != F.lit(load_id))
-
-
 class ModelRegistry:
     """A registry folder on shared storage."""
 

@@ -135,3 +135,22 @@ def test_read_landed_csv_by_header_name(spark, tmp_path):
     bad.write_text("Магазин,Продано\nST1,1\n", encoding="utf-8")
     with pytest.raises(MissingColumnsError):
         read_landed_csv(spark, str(bad))
+
+
+def test_ingest_quarantines_lines_with_reasons(spark, mid_dir, monkeypatch):
+    import duckdb
+    made = []
+    real = P.new_work_dir
+
+    def spy(s, job):
+        path = real(s, job)
+        made.append(path)
+        return path
+    monkeypatch.setattr(P, "new_work_dir", spy)
+    P.ingest_sales_file(spark, mid_dir).count()
+    q = spark.read.parquet(made[0] + "_quarantine")
+    reasons = {r.reason: r["count"] for r in q.groupBy("reason").count().collect()}
+    want = duckdb.sql(f"""SELECT COUNT(*) FROM ({P.PARSE_FEED_DATES_SQL.replace('FROM landed_feed',
+        f"FROM '{mid_dir}/landed_feed.parquet'")}) WHERE date IS NULL""").fetchall()[0][0]
+    assert reasons.get("bad_date", 0) == want
+    assert sum(reasons.values()) >= want
