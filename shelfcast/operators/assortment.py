@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast import schema as S
-from shelfcast.functions import clip0, in_season, season_of, weekday_mon0
+from shelfcast.functions import clip0, in_season, is_lost, season_of, weekday_mon0
 
 
 
@@ -158,13 +158,12 @@ def date_parts(panel: DataFrame) -> DataFrame:
 
 
 def lost_sales_rows(panel: DataFrame) -> DataFrame:
-    from shelfcast.functions import is_lost
+    """Keys of the rows where nothing was sold, nothing was in stock and nothing was received."""
     return panel.where(is_lost()).select(*S.KEY)
 
 
 def stockout_days_by_store_month(panel: DataFrame) -> DataFrame:
-    """Rows and lost-sales rows per store and month."""
-    from shelfcast.functions import is_lost
+    """Rows and lost-sales rows per store and month (partial aggregation: a large store is combined map-side)."""
     g = panel.groupBy("store_id", F.trunc("date", "month").alias("month_start")).agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(is_lost()).alias("lost_rows"))
     return g.withColumn("lost_share", F.col("lost_rows") / F.col("rows"))
@@ -180,6 +179,7 @@ def network_totals_check(panel: DataFrame) -> DataFrame:
 
 
 def panel_date_range(panel: DataFrame) -> DataFrame:
+    """First and last date, rows and distinct store-product pairs of a panel."""
     return panel.agg(F.min("date").alias("min_date"), F.max("date").alias("max_date"),
                      F.count(F.lit(1)).alias("rows"),
                      F.count_distinct("store_id", "product_id").alias("pairs"))
