@@ -78,3 +78,20 @@ def test_stream_landed_csv_files(spark, tmp_path):
     out = ST.stream_landed_csv(spark, str(landing), panel, table, ckpt, files_per_batch=1)
     got = sorted((r.date.isoformat(), r.product_id, r.sold_qty) for r in out.collect())
     assert got == [("2026-01-01", "P1", 1), ("2026-01-01", "P2", 3), ("2026-01-02", "P1", 4)]
+
+
+def test_forecast_stream_resumes_when_more_files_land(spark, mid_dir, tmp_path):
+    import shutil
+    staged = str(tmp_path / "staged")
+    _split(os.path.join(mid_dir, "forecast_log.parquet"), staged, 6, "loaded_at")
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    names = sorted(os.listdir(staged))
+    table, ckpt = str(tmp_path / "layer"), str(tmp_path / "ckpt")
+    for name in names[:3]:
+        shutil.copy(os.path.join(staged, name), landing / name)
+    ST.stream_forecast_upsert(spark, str(landing), table, ckpt, files_per_batch=1)
+    for name in names[3:]:
+        shutil.copy(os.path.join(staged, name), landing / name)
+    out = ST.stream_forecast_upsert(spark, str(landing), table, ckpt, files_per_batch=1)
+    assert_same(out, mid_dir, FC.UPSERT_FORECAST_LAYER_SQL)
