@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import simhash, toxicity
+from shelfcast.llm import nearest, simhash, toxicity
 from shelfcast.sources.tables import read_table
 
 
@@ -22,3 +22,11 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document's fingerprint of three-word shingles and its group of near copies."""
     found = simhash.near_duplicates(read_table(spark, base_dir, "documents"), shingle_words=3, max_bits=3)
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth embedding, over components in steps of 1/256."""
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
+    finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    vectors = read_table(spark, base_dir, "embeddings").where(finite).select("vec_id", whole.alias("values"))
+    return nearest.nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"), k=5)
