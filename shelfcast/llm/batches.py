@@ -36,7 +36,7 @@ def merged(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     return pa.Table.from_batches(batches).combine_chunks().to_batches()[0]
 
 
-def coded(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+def coded(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, list[str]]:
     """Lists of strings as (code of each element, row of each element, the distinct strings by code); no empty strings."""
     lengths = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
     words = lists.flatten().dictionary_encode()
@@ -44,4 +44,4 @@ def coded(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     if len(empty := np.flatnonzero(pc.equal(words.dictionary, "").to_numpy(zero_copy_only=False))):
         kept = codes != empty[0]
         codes, rows = codes[kept], rows[kept]
-    return codes, rows, words.dictionary
+    return codes, rows, words.dictionary.to_numpy(zero_copy_only=False).tolist()

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import nearest, simhash, toxicity
+from shelfcast.llm import contamination, nearest, simhash, token_store, toxicity
+from shelfcast.session import new_work_dir
 from shelfcast.sources.tables import read_table
 
 
@@ -30,3 +33,18 @@ def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     vectors = read_table(spark, base_dir, "embeddings").where(finite).select("vec_id", whole.alias("values"))
     return nearest.nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Benchmark items that documents repeat, in whole or nearly so, with their passages in any order."""
+    return contamination.contaminated(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def token_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents written as token ids and read back: place, number and checksum of each one's ids.
+
+    The tokenizer is byte_bpe_50k.json in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    path = new_work_dir(spark, "tokens")
+    token_store.write_tokens(read_table(spark, base_dir, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return token_store.token_checksums(spark, path)

@@ -29,7 +29,7 @@ MIN_ROWS = 12  # rows of the sample that a bucket needs to get a weight
 def term_sets(texts: pa.Array, buckets: int = BUCKETS) -> tuple[np.ndarray, np.ndarray]:
     """The distinct buckets of each text's terms, as (row, bucket) in that order."""
     codes, rows, terms = coded(pc.split_pattern_regex(pc.utf8_lower(texts), r"[^\p{L}\p{N}]+"))
-    forms = [form for t in terms.to_pylist() for form in (t, *(t[:n] + "-" for n in STEMS))]
+    forms = [form for t in terms for form in (t, *(t[:n] + "-" for n in STEMS))]
     bucket = np.fromiter((zlib.crc32(form.encode()) % buckets for form in forms), np.int64, len(forms)).reshape(len(terms), -1)
     pairs = np.unique(rows[:, None] * buckets + bucket[codes])
     return pairs // buckets, pairs % buckets
