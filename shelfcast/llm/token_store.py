@@ -17,28 +17,42 @@ from shelfcast.llm.batches import bounded, coded
 
 BITS = 16  # of a token id
 END = 0  # the id after each document
-CACHED = 300_000  # chunks of text whose ids a task keeps
+CACHED = 500_000  # chunks of text after which a task drops the ids of older ones
 
 
-@functools.lru_cache(2)
-def encoder(path: str):
-    """ids(texts): the token ids of each text, by the tokenizer file at path."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-    tokenizer = Tokenizer.from_file(path)
-    known: dict[str, np.ndarray] = {}
+class Encoder:
+    """Token ids of texts by a tokenizer file, kept for the chunks of text seen last."""
 
-    def ids(texts: list[str]) -> list[np.ndarray]:
-        if len(known) > CACHED:
-            known.clear()
-        new = [t for t in texts if t not in known]
-        fresh = dict(zip(new, (np.array(e.ids, np.uint16) for e in tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-        out = [fresh[t] if t in fresh else known[t] for t in texts]
-        known.update((t, i) for t, i in fresh.items() if len(t) < 64)
-        return out
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+        self.tokenizer = Tokenizer.from_file(path)
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        special = (re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.uncut = "|".join([r"[\s\v\x{85}\p{Z}] [\s\v\x{85}\p{Z}]", r"\x00", *special])
 
-    whole = "|".join([r"[\s\v\x{85}\p{Z}] [\s\v\x{85}\p{Z}]", r"\x00", *(re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values())])
-    return ids, whole
+    def chunks(self, chunks: list[str]) -> list[bytes]:
+        """The ids of each chunk as 16-bit integers."""
+        if len(self.known) > CACHED:
+            self.known, self.older = {}, self.known
+        known, older = self.known, self.older
+        if again := [c for c in chunks if c not in known]:
+            known.update((c, older[c]) for c in again if c in older)
+        if new := [c for c in again if c not in known]:
+            # one call for all of them; a zero byte, which no chunk holds, parts them
+            found = self.tokenizer.encode_batch_fast([[x for c in new for x in (c, "\0")]], is_pretokenized=True, add_special_tokens=False)[0]
+            flat = np.array(found.ids, np.uint16)
+            ends = (2 * np.flatnonzero(flat == flat[-1])).tolist()
+            flat = flat.tobytes()
+            known.update((c, flat[a:b]) for c, a, b in zip(new, [0, *(end + 2 for end in ends)], ends))
+        return [known[c] for c in chunks]
+
+    def texts(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, np.uint16).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+encoder = functools.lru_cache(2)(Encoder)
 
 
 def encode_texts(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
@@ -48,17 +62,17 @@ def encode_texts(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     distinct chunk is encoded once. A text with a space between other white space, where this doesn't hold, or with a
     special token is encoded as a whole.
     """
-    ids, whole = encoder(path)
+    tokenizer = encoder(path)
     texts = pc.fill_null(texts, "")
-    uncut = pc.match_substring_regex(texts, whole)
+    uncut = pc.match_substring_regex(texts, tokenizer.uncut)
     codes, rows, chunks = coded(pc.split_pattern(pc.replace_substring(pc.if_else(uncut, "", texts), " ", "\0 "), "\0"))
+    found = tokenizer.chunks(chunks)
     if len(odd := np.flatnonzero(uncut.to_numpy(zero_copy_only=False))):
         codes, rows = np.r_[codes, len(chunks) + np.arange(len(odd))], np.r_[rows, odd]
-        chunks = chunks + texts.take(pa.array(odd)).to_pylist()
+        found += tokenizer.texts(texts.take(pa.array(odd)).to_pylist())
         codes, rows = codes[order := np.argsort(rows, kind="stable")], rows[order]
-    found = ids(chunks)
-    sizes = np.array([len(f) for f in found], np.int64)
-    flat, starts = np.concatenate([*found, np.zeros(0, np.uint16)]), np.r_[0, np.cumsum(sizes)]
+    sizes = np.fromiter(map(len, found), np.int64, len(found)) // 2
+    flat, starts = np.frombuffer(b"".join(found), np.uint16), np.r_[0, np.cumsum(sizes)]
     lengths = sizes[codes]
     place = np.arange(lengths.sum())
     tokens = flat[np.repeat(starts[codes] - np.r_[0, np.cumsum(lengths)][:-1], lengths) + place]
