@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import contamination, nearest, simhash, token_store, toxicity
+from shelfcast.llm import contamination, credentials, nearest, simhash, spans, token_store, toxicity
 from shelfcast.session import new_work_dir
 from shelfcast.sources.tables import read_table
 
@@ -48,3 +48,16 @@ def token_files(spark: SparkSession, base_dir: str) -> DataFrame:
     path = new_work_dir(spark, "tokens")
     token_store.write_tokens(read_table(spark, base_dir, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     return token_store.token_checksums(spark, path)
+
+
+def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Secrets of every document: their number by kind, their places, and a checksum of those that need no counterpart."""
+    return span_report(credentials.find_credentials(read_table(spark, base_dir, "documents")), ["assign", "access", "hex"])
+
+
+def span_report(found: DataFrame, kinds: list[str]) -> DataFrame:
+    """doc_id, the number of base spans of each kind, the SHA-256 of the base spans as text, and all spans as text."""
+    def count(kind: str):
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, kinds), F.sha2(spans.as_text(F.col("base")), 256).alias("base_sha256"), spans.as_text(F.col("spans")).alias("spans"))
