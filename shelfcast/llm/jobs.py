@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import contamination, credentials, nearest, simhash, spans, token_store, toxicity
+from shelfcast.llm import contamination, credentials, lines, nearest, personal_data, simhash, spans, token_store, toxicity
 from shelfcast.session import new_work_dir
 from shelfcast.sources.tables import read_table
 
@@ -61,3 +61,15 @@ def span_report(found: DataFrame, kinds: list[str]) -> DataFrame:
         return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     return found.select("doc_id", *map(count, kinds), F.sha2(spans.as_text(F.col("base")), 256).alias("base_sha256"), spans.as_text(F.col("spans")).alias("spans"))
+
+
+def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data of every document: its number by kind, its places, and a checksum of the fixed forms."""
+    found = personal_data.find_personal_data(read_table(spark, base_dir, "documents"))
+    return span_report(found, personal_data.KINDS)
+
+
+def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's text less the lines that earlier documents or lines hold, up to one word."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    return lines.without_repeated_lines(docs)
