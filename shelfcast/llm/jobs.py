@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import contamination, credentials, lines, nearest, personal_data, simhash, spans, token_store, toxicity
+from shelfcast.llm import contamination, credentials, lines, nearest, personal_data, simhash, spans, subwords, token_store, toxicity
 from shelfcast.session import new_work_dir
 from shelfcast.sources.tables import read_table
 
@@ -73,3 +73,11 @@ def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> Data
     """Every document's text less the lines that earlier documents or lines hold, up to one word."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     return lines.without_repeated_lines(docs)
+
+
+def sampled_segmentations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Two distinct random segmentations of every document, for training that sees words cut in more than one way.
+
+    The vocabulary is piece_bpe_32k.model in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    return subwords.encode_samples(read_table(spark, base_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
