@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import contamination, credentials, lines, nearest, personal_data, simhash, spans, subwords, token_store, toxicity
+from shelfcast.llm import contamination, credentials, lines, nearest, personal_data, repeats, simhash, spans, subwords, token_store, toxicity
 from shelfcast.session import new_work_dir
 from shelfcast.sources.tables import read_table
 
@@ -81,3 +81,9 @@ def sampled_segmentations(spark: SparkSession, base_dir: str) -> DataFrame:
     The vocabulary is piece_bpe_32k.model in the folder that the environment variable TOKENIZER_DIR names.
     """
     return subwords.encode_samples(read_table(spark, base_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of every document repeats earlier ones in strings of 50 bytes, and a checksum of what is left."""
+    found = repeats.remove_repeats(read_table(spark, base_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
