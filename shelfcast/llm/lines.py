@@ -42,7 +42,7 @@ def one_edit_apart(a: Column, b: Column) -> Column:
 def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """docs (doc_id, text, ...) with text less the lines that an earlier line equals up to one word, and dropped_lines.
 
-    Lines part at newlines and are compared by their words between white space. Earlier means a smaller doc_id, then an
+    Lines part at newlines and are compared by their words between spaces. Earlier means a smaller doc_id, then an
     earlier line; the first line of its kind stays. Lines of fewer than min_words words stay, so blank lines and headings
     do. Texts may become empty; null texts stay null. Equal rows are treated alike, so both keep their lines. A column
     dropped_lines of docs is replaced.
@@ -53,32 +53,37 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     are then compared in full.
     """
     docs = docs.drop("dropped_lines")
-    key = F.xxhash64("text")
-    words = F.filter(F.split("line", r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    lines = docs.select("doc_id", key.alias("text_key"), F.posexplode(F.split("text", "\n")).alias("place", "line")).select(
-        "doc_id", "text_key", "place", words.alias("words")).where(F.size("words") >= min_words).withColumn("line", F.xxhash64("words"))
+    text_key = F.xxhash64("text")
+    split_line = lambda line: F.filter(F.split(line, " "), lambda w: w != "")
+    lines = docs.select("doc_id", text_key.alias("text_key"), F.posexplode(F.split("text", "\n")).alias("place", "text")).select(
+        "doc_id", "text_key", "place", split_line("text").alias("words")).where(F.size("words") >= min_words)
+    lines = lines.select("doc_id", "text_key", "place", F.xxhash64("words").alias("line"), half_keys(F.col("words")).alias("halves")).checkpoint()
     place = F.struct("doc_id", "text_key", "place")
-    kinds = lines.groupBy("line").agg(F.min(place).alias("first")).checkpoint()
+    kinds = lines.groupBy("line").agg(F.min(place).alias("first"), F.first("halves").alias("halves")).checkpoint()
 
-    halves = lines.select("line", F.explode(half_keys(F.col("words"))).alias("half")).distinct()
+    halves = kinds.select("line", "first", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a <> b").select("half")
-    close = halves.join(shared, "half", "left_semi").select("line").distinct()
-    worded = (lines.select("line", "words").join(close, "line", "left_semi").dropDuplicates(["line"]).join(kinds, "line")).checkpoint()
-
-    near = worded.select("line", "first", F.explode(variants(F.col("words"))).alias("v")).select("line", "first", "v.*")
+    close = halves.join(shared, "half", "left_semi").groupBy("first.doc_id", "first.text_key").agg(
+        F.collect_set(F.struct("line", "first")).alias("close")).withColumnsRenamed({"doc_id": "its_id", "text_key": "its_key"})
+    same_text = F.col("doc_id").eqNullSafe(F.col("its_id")) & (text_key == F.col("its_key"))
+    worded = (docs.select("doc_id", "text").join(close, same_text).dropDuplicates(["its_id", "its_key"])
+              .select(F.split("text", "\n").alias("all"), F.explode("close").alias("c"))
+              .select("c.line", "c.first", F.get("all", F.col("c.first.place")).alias("text"))).checkpoint()
+
+    near = worded.select("line", "first", F.explode(variants(split_line("text"))).alias("v")).select("line", "first", "v.*")
     least = lambda role: F.min(F.when(F.col("role") == role, F.struct("first", "line")))
     leaders = near.groupBy("key").agg(*(least(role).alias(f"role{role}") for role in range(3)))
     leader = F.when(F.col("role") == 0, F.col("role0")).when(F.col("role") == 1, F.col("role2")).otherwise(F.col("role1"))
     pairs = near.join(leaders, "key").select("line", "first", leader.alias("leader")).where(F.col("leader.first") < F.col("first")).select(
         "line", F.col("leader.line").alias("earlier")).distinct()
-    repeats = (pairs.join(worded.select("line", "words"), "line").join(worded.select(F.col("line").alias("earlier"), F.col("words").alias("others")), "earlier")
-               .where(one_edit_apart(F.col("words"), F.col("others"))).select("line", F.lit(True).alias("near")).distinct())
+    repeats = (pairs.join(worded.select("line", "text"), "line").join(worded.select(F.col("line").alias("earlier"), F.col("text").alias("other")), "earlier")
+               .where(one_edit_apart(split_line("text"), split_line("other"))).select("line", F.lit(True).alias("near")).distinct())
 
-    judged = lines.select("doc_id", "text_key", "place", "line").join(kinds.join(repeats, "line", "left"), "line")
+    judged = lines.drop("halves").join(kinds.drop("halves").join(repeats, "line", "left"), "line")
     gone = judged.where(F.col("near").isNotNull() | (F.col("first") != place)).groupBy("doc_id", "text_key").agg(F.collect_set("place").alias("gone"))
     gone = gone.withColumnsRenamed({"doc_id": "gone_id", "text_key": "gone_key", "gone": "gone_places"})
     split = F.split("text", "\n")
     kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(split) - 1), "gone_places"), lambda i: F.get(split, i))
-    joined = docs.join(gone, F.col("doc_id").eqNullSafe(F.col("gone_id")) & (key == F.col("gone_key")), "left")
+    joined = docs.join(gone, F.col("doc_id").eqNullSafe(F.col("gone_id")) & (text_key == F.col("gone_key")), "left")
     text = F.when(F.col("gone_places").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     return joined.select(*(text.alias(c) if c == "text" else F.col(c) for c in docs.columns), F.coalesce(F.size("gone_places"), F.lit(0)).alias("dropped_lines"))

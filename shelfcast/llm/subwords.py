@@ -16,7 +16,7 @@ from shelfcast.llm.contamination import window_hashes
 
 SMOOTHING = 0.5  # exponent of the piece probabilities; nearer to 0 the samples vary more
 CELL = 64  # characters after which a longer word is cut
-BATCH = 2 << 20
+BATCH = 512 << 10  # bytes of text segmented at once; a lattice takes some hundred bytes a character
 
 
 class Vocabulary:
@@ -87,8 +87,8 @@ class Lattice:
                 after[:, distance - 1] = 1
             weight[at, :most] *= after
             rest[at] = weight[at, :most].sum(1)
-        self.chance = weight / rest[:n, None]
-        self.sums = np.cumsum(self.chance, axis=1)
+        weight /= rest[:n, None]
+        self.chance = weight
 
     def walk(self, at: np.ndarray, end: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, ...]:
         """Sample a way from each character at to the end of its cell: (index into at, character, length - 1), in order."""
@@ -98,7 +98,7 @@ class Lattice:
             if not len(left):
                 break
             here = at[left]
-            sums = self.sums[here]
+            sums = np.cumsum(self.chance[here], axis=1)
             length = np.minimum((sums <= (uniform(seeds[left], step) * sums[:, -1])[:, None]).sum(1), sums.shape[1] - 1)
             out.append((left, here, length))
             at = at.copy() if step == 0 else at
