@@ -27,10 +27,14 @@ def split_words(texts: pa.Array) -> pa.ListArray:
 
 def window_hashes(values: np.ndarray, n: int) -> np.ndarray:
     """Karp-Rabin hashes (modulo 2^64) of all windows of n of the values, each from the running sum of the weighted values."""
+    sums, inverses = running_sums(values)
+    return (sums[n:] - sums[:-n]) * inverses[:max(len(values) - n + 1, 0)]
+
+
+def running_sums(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums of the weighted values before each place, and what makes a difference of two of them a hash free of its place."""
     powers, inverses = weights(1 << int(len(values)).bit_length())
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * powers[:len(values)], dtype=np.uint64)])
-    count = max(len(values) - n + 1, 0)
-    return (sums[n:] - sums[:-n])[:count] * inverses[:count]
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * powers[:len(values)], dtype=np.uint64)]), inverses
 
 
 @functools.lru_cache(4)

@@ -19,16 +19,21 @@ def variants(words: Column) -> Column:
     """(key, role) of all that a line shares with lines one edit away.
 
     role 0: the line without its i-th word, and i, for lines with another word there; role 1: the line without its i-th
-    word, for lines one word shorter; role 2: the line itself, for lines one word longer.
+    word, for lines one word shorter; role 2: the line itself, for lines one word longer. A list of words is hashed as the
+    exclusive or of its words' hashes with their places, so each variant follows from the one before.
     """
     n = F.size(words)
-
-    def without(i: Column) -> Column:
-        rest = F.xxhash64(F.slice(words, 1, i - 1), F.slice(words, i + 1, n))
+    word = lambda i, place: F.xxhash64(F.element_at(words, i), place)
+    whole = F.aggregate(F.sequence(F.lit(1), n), F.lit(0).cast("long"), lambda a, i: a.bitwiseXOR(word(i, i)))
+    # without the first word all others move up by one; then one word after the other moves back
+    first = F.aggregate(F.sequence(F.lit(2), n), F.lit(0).cast("long"), lambda a, i: a.bitwiseXOR(word(i, i - 1)))
+    steps = F.aggregate(F.sequence(F.lit(1), n - 1), F.array(first), lambda out, i: F.array_append(
+        out, F.element_at(out, -1).bitwiseXOR(word(i, i)).bitwiseXOR(word(i + 1, i))))
+
+    def without(rest: Column, i: Column) -> Column:
         return F.array(F.struct(F.xxhash64(rest, i).alias("key"), F.lit(0).alias("role")), F.struct(rest.alias("key"), F.lit(1).alias("role")))
 
-    own = F.struct(F.xxhash64(words, F.array().cast("array<string>")).alias("key"), F.lit(2).alias("role"))
-    return F.array_append(F.flatten(F.transform(F.sequence(F.lit(1), n), without)), own)
+    return F.array_append(F.flatten(F.transform(steps, without)), F.struct(whole.alias("key"), F.lit(2).alias("role")))
 
 
 def one_edit_apart(a: Column, b: Column) -> Column:
@@ -68,15 +73,15 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     same_text = F.col("doc_id").eqNullSafe(F.col("its_id")) & (text_key == F.col("its_key"))
     worded = (docs.select("doc_id", "text").join(close, same_text).dropDuplicates(["its_id", "its_key"])
               .select(F.split("text", "\n").alias("all"), F.explode("close").alias("c"))
-              .select("c.line", "c.first", F.get("all", F.col("c.first.place")).alias("text"))).checkpoint()
+              .select("c.line", "c.first", F.get("all", F.col("c.first.place")).alias("text"))
+              .orderBy("first").select(F.monotonically_increasing_id().alias("order"), "line", "text")).checkpoint()
 
-    near = worded.select("line", "first", F.explode(variants(split_line("text"))).alias("v")).select("line", "first", "v.*")
-    least = lambda role: F.min(F.when(F.col("role") == role, F.struct("first", "line")))
-    leaders = near.groupBy("key").agg(*(least(role).alias(f"role{role}") for role in range(3)))
+    near = worded.select("order", F.explode(variants(split_line("text"))).alias("v")).select("order", "v.*")
+    least = lambda role: F.min(F.when(F.col("role") == role, F.col("order"))).alias(f"role{role}")
+    leaders = near.groupBy("key").agg(*map(least, range(3)))
     leader = F.when(F.col("role") == 0, F.col("role0")).when(F.col("role") == 1, F.col("role2")).otherwise(F.col("role1"))
-    pairs = near.join(leaders, "key").select("line", "first", leader.alias("leader")).where(F.col("leader.first") < F.col("first")).select(
-        "line", F.col("leader.line").alias("earlier")).distinct()
-    repeats = (pairs.join(worded.select("line", "text"), "line").join(worded.select(F.col("line").alias("earlier"), F.col("text").alias("other")), "earlier")
+    pairs = near.join(leaders, "key").select("order", leader.alias("leader")).where("leader < order").distinct()
+    repeats = (pairs.join(worded, "order").join(worded.select(F.col("order").alias("leader"), F.col("text").alias("other")), "leader")
                .where(one_edit_apart(split_line("text"), split_line("other"))).select("line", F.lit(True).alias("near")).distinct())
 
     judged = lines.drop("halves").join(kinds.drop("halves").join(repeats, "line", "left"), "line")

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import bounded
-from shelfcast.llm.contamination import window_hashes
+from shelfcast.llm.contamination import running_sums, window_hashes
 
 SMOOTHING = 0.5  # exponent of the piece probabilities; nearer to 0 the samples vary more
 CELL = 64  # characters after which a longer word is cut
-BATCH = 512 << 10  # bytes of text segmented at once; a lattice takes some hundred bytes a character
+BATCH = 1 << 20  # bytes of text segmented at once; a lattice takes some hundred bytes a character
 
 
 class Vocabulary:
@@ -70,10 +70,12 @@ class Lattice:
         left = np.repeat(self.end, self.end - self.start) - np.arange(n)
         longest = min(pieces.longest, CELL)
         weight, self.piece = np.zeros((n, longest)), np.full((n, longest), -1, np.int32)
-        values = text.astype(np.uint64) + np.uint64(1)
-        for length in range(1, min(longest, n) + 1):
-            at, place = pieces.find(window_hashes(values, length))
-            at, place = at[fits := left[at] >= length], place[fits]
+        sums, inverses = running_sums(text.astype(np.uint64) + np.uint64(1))
+        fits = np.arange(n)
+        for length in range(1, longest + 1):
+            fits = fits[left[fits] >= length]
+            hit, place = pieces.find((sums[fits + length] - sums[fits]) * inverses[fits])
+            at = fits[hit]
             weight[at, length - 1], self.piece[at, length - 1] = pieces.weights[place], pieces.ids[place]
         alone = self.piece[:, 0] < 0
         weight[alone, 0] = pieces.fallback  # the character's bytes
