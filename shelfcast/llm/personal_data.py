@@ -40,8 +40,8 @@ def passes_luhn(number: Column) -> Column:
 
 
 def features(s: Column) -> list[Column]:
-    """What the trees see of a candidate: its form, and the words before it."""
-    match, before = s["match"], F.lower(s["before"])
+    """What the trees see of a candidate: its form less a leading plus, which only the fixed forms need, and the words before it."""
+    match, before = F.regexp_replace(s["match"], "^[+(]+", ""), F.lower(s["before"])
     n = F.length(digits(match))
     cues = ("tel|phone|call|mobil|fax|ruf", "card|visa|iban|konto|account|carte", "ip|host|server|addr", "mail|contact|write")
     return [n.alias("digits"), F.length(match).alias("chars"), F.size(F.split(match, "[^0-9]+")).alias("groups"),
@@ -99,10 +99,12 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         find_spans(t, NUMBER).alias("numbers"), F.when(F.regexp_like(t, F.lit(r"(?i)[\[(]\x20?at")), find_spans(t, WRITTEN)).otherwise(none).alias("written")).checkpoint()
 
     def wide(name: str, rank: int, kind: str) -> DataFrame:
-        s = F.col("s")
-        return rows.select("key", "base", F.explode(name).alias("s")).select(
-            "key", s["start"].alias("start"), F.lit(rank).alias("rank"), s["end"].alias("end"), F.lit(kind).alias("kind"),
-            F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])).alias("known"), *features(s))
+        known = lambda s: F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
+        # judged inside the row, so that no candidate carries all base spans of a long text along
+        marked = F.transform(name, lambda s: F.struct(known(s).alias("known"), s.alias("span")))
+        s = F.col("c.span")
+        return rows.select("key", F.explode(marked).alias("c")).select(
+            "key", s["start"].alias("start"), F.lit(rank).alias("rank"), s["end"].alias("end"), F.lit(kind).alias("kind"), "c.known", *features(s))
 
     found = likely(wide("numbers", len(KINDS), "number").union(wide("written", len(KINDS) + 1, "written")).distinct())
     return with_added(rows.select("doc_id", "key", "base"), found).select("doc_id", "base", "spans")
