@@ -76,7 +76,9 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
               .select("c.line", "c.first", F.get("all", F.col("c.first.place")).alias("text"))
               .orderBy("first").select(F.monotonically_increasing_id().alias("order"), "line", "text")).checkpoint()
 
-    near = worded.select("order", F.explode(variants(split_line("text"))).alias("v")).select("order", "v.*")
+    # words as a column of their own: inside the steps over them the line would be split again for each word
+    near = worded.select("order", split_line("text").alias("words")).select(
+        "order", F.explode(variants(F.col("words"))).alias("v")).select("order", "v.*")
     least = lambda role: F.min(F.when(F.col("role") == role, F.col("order"))).alias(f"role{role}")
     leaders = near.groupBy("key").agg(*map(least, range(3)))
     leader = F.when(F.col("role") == 0, F.col("role0")).when(F.col("role") == 1, F.col("role2")).otherwise(F.col("role1"))
@@ -87,8 +89,8 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     judged = lines.drop("halves").join(kinds.drop("halves").join(repeats, "line", "left"), "line")
     gone = judged.where(F.col("near").isNotNull() | (F.col("first") != place)).groupBy("doc_id", "text_key").agg(F.collect_set("place").alias("gone"))
     gone = gone.withColumnsRenamed({"doc_id": "gone_id", "text_key": "gone_key", "gone": "gone_places"})
-    split = F.split("text", "\n")
-    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(split) - 1), "gone_places"), lambda i: F.get(split, i))
-    joined = docs.join(gone, F.col("doc_id").eqNullSafe(F.col("gone_id")) & (text_key == F.col("gone_key")), "left")
+    joined = docs.join(gone, F.col("doc_id").eqNullSafe(F.col("gone_id")) & (text_key == F.col("gone_key")), "left").withColumn(
+        "gone_lines", F.when(F.col("gone_places").isNotNull(), F.split("text", "\n")))
+    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size("gone_lines") - 1), "gone_places"), lambda i: F.get("gone_lines", i))
     text = F.when(F.col("gone_places").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     return joined.select(*(text.alias(c) if c == "text" else F.col(c) for c in docs.columns), F.coalesce(F.size("gone_places"), F.lit(0)).alias("dropped_lines"))
