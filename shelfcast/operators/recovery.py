@@ -185,36 +185,40 @@ def recovery_steps(panel: DataFrame, lags: DataFrame | None = None, sold_adj: st
     return rebalance_stock(marked, sold_adj=sold_adj)
 
 
-def _uniform(seed: int, cols: list[str], stream: int = 0) -> Column:
-    """A uniform number in (0, 1) from a 64-bit hash of the seed, a stream number and the row key."""
-    h = F.xxhash64(F.lit(seed), F.lit(stream), *[F.col(c) for c in cols])
+def _uniform(seed: int, cols: list[str]) -> Column:
+    """A uniform number in (0, 1) from a 64-bit hash of the seed and the row key."""
+    h = F.xxhash64(F.lit(seed), F.lit(0), *[F.col(c) for c in cols])
     return (F.shiftrightunsigned(h, 11).cast("double") + 0.5) / float(1 << 53)
 
 
-# Above this mean the draw uses the normal approximation N(mu, mu), whose skew 1/sqrt(mu) is below 0.02.
-NORMAL_DRAW_ABOVE = 2500.0
+MOST_UNITS = (1 << 31) - 1  # what an int holds
+
+
+def log_factorial(k: Column) -> Column:
+    """ln k! by Stirling's series for k + 10, less the logarithms of the ten factors in between."""
+    x = k + 11.0
+    series = (x - 0.5) * F.log(x) - x + 0.9189385332046727 + 1 / (12 * x) - 1 / (360 * x * x * x)
+    factors = F.lit(1.0)
+    for i in range(1, 11):
+        factors = factors * (k + i)
+    return series - F.log(factors)
 
 
 def poisson_draw(mu: str | Column, seed: int, key_cols: list[str] = S.KEY) -> Column:
-    """Reproducible Poisson draw around mu from hash-derived uniforms: same key, same draw, however split.
+    """Reproducible Poisson draw around mu from a hash-derived uniform: same key, same draw, however split.
 
-    Up to NORMAL_DRAW_ABOVE it inverts the CDF exactly; the probabilities are built in log
-    space (log p_k = log p_(k-1) + log mu - log k), so a large mean does not underflow, and k runs
-    to mu + 12 sqrt(mu) + 12, beyond which the tail mass is negligible. Above it, a Box-Muller
-    normal draw with mean and variance mu keeps the work per row constant.
+    Inverts the distribution function. Its sum starts 12 standard deviations below the mean and ends as far above it;
+    what lies beyond is negligible. So the work grows with the root of the mean. Means beyond the largest int count as it.
     """
-    m = F.col(mu) if isinstance(mu, str) else mu
+    m = F.least(F.col(mu) if isinstance(mu, str) else mu, F.lit(float(MOST_UNITS)))
     u = _uniform(seed, key_cols)
-    kmax = F.ceil(m + F.sqrt(m) * 12 + 12).cast("int")
-    init = F.struct(F.lit(0.0).alias("lp"), F.lit(0.0).alias("cdf"), F.lit(0).alias("n"))
+    reach = F.sqrt(m) * 12 + 12
+    first = F.greatest(F.lit(0), F.floor(m - reach)).cast("bigint")
+    start = F.struct((first * F.log(m) - m - log_factorial(first.cast("double"))).alias("lp"), F.lit(0.0).alias("cdf"), first.alias("n"))
 
     def step(acc, k):
-        lp = F.when(k == 0, -m).otherwise(acc["lp"] + F.log(m) - F.log(k.cast("double")))
-        cdf = acc["cdf"] + F.exp(lp)
-        return F.struct(lp.alias("lp"), cdf.alias("cdf"), (acc["n"] + F.when(cdf < u, 1).otherwise(0)).alias("n"))
-
-    exact = F.aggregate(F.sequence(F.lit(0), kmax), init, step, lambda acc: acc["n"])
-    z = F.sqrt(F.log(u) * -2.0) * F.cos(_uniform(seed, key_cols, stream=1) * (2 * 3.141592653589793))
-    normal = F.greatest(F.lit(0.0), F.round(m + F.sqrt(m) * z))
-    draw = F.when(m > NORMAL_DRAW_ABOVE, normal).otherwise(exact)
-    return F.when(m.isNull() | (m <= 0), F.lit(0)).otherwise(draw).cast("int")
+        cdf = acc["cdf"] + F.exp(acc["lp"])
+        return F.struct((acc["lp"] + F.log(m) - F.log(k + 1.0)).alias("lp"), cdf.alias("cdf"), (acc["n"] + F.when(cdf < u, 1).otherwise(0)).alias("n"))
+
+    draw = F.aggregate(F.sequence(first, F.ceil(m + reach).cast("bigint")), start, step, lambda acc: acc["n"])
+    return F.when(m.isNull() | (m <= 0), F.lit(0)).otherwise(F.least(draw, F.lit(MOST_UNITS))).cast("int")

@@ -7,6 +7,7 @@ the latest file (modified time, then file name), then the highest line number.
 
 from __future__ import annotations
 
+import functools
 import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -50,10 +51,33 @@ def list_landing_folder(spark: SparkSession, landing_dir: str) -> DataFrame:
                           F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at"))
 
 
+def files_by_header(spark: SparkSession, paths: list[str] | str) -> list[list[str]]:
+    """The paths of the files, those with the same header line together."""
+    lines = spark.read.text(paths).select("value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"))
+    first = lines.where("block = 0").withColumn("place", F.monotonically_increasing_id()).groupBy("path").agg(F.min_by("value", "place").alias("header"))
+    return [r.paths for r in first.groupBy("header").agg(F.sort_array(F.collect_set("path")).alias("paths")).orderBy("header").collect()]
+
+
+def typed_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Lines of CSV files with one header: the columns of FEED_FILE_SCHEMA by name, file_name, and each line's split and place."""
+    from shelfcast.sources.tables import rename_source_columns
+    raw = rename_source_columns(spark.read.option("header", True).option("inferSchema", False).csv(paths))
+    if "date" in raw.columns and "date_text" not in raw.columns:
+        raw = raw.withColumnRenamed("date", "date_text")
+    check_feed_columns(raw.columns, paths[0])
+    typed = [F.col("date_text").cast("string").alias("date_text")]
+    for f in FEED_FILE_SCHEMA.fields[1:]:
+        src = F.expr(f"try_cast(`{f.name}` AS {f.dataType.simpleString()})") if f.name in raw.columns \
+            else F.lit(None).cast(f.dataType)
+        typed.append(src.alias(f.name))
+    return raw.select(*typed, F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
+                      F.input_file_block_start().alias("_block"), F.monotonically_increasing_id().alias("_mid"))
+
+
 def read_landed_csv(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Landed CSV files as feed lines: file_name, line_no (1-based, header excluded) and the typed columns.
 
-    Columns are taken by header name, not position: headers in the original naming are renamed,
+    Columns are taken by each file's own header, not by position: headers in the original naming are renamed,
     the date, store and product columns must be present (else MissingColumnsError), other value
     columns default to null, and values are cast with try_cast so a malformed value becomes null
     and the line is quarantined later. Dates stay text here; parse_lines reads the two formats.
@@ -63,20 +87,10 @@ def read_landed_csv(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     count table (one row per split) is aggregated and broadcast, so no file is gathered into one
     task. The numbered rows are checkpointed so split positions are fixed before they are used twice.
     """
-    from shelfcast.sources.tables import rename_source_columns
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(paths)
-    raw = rename_source_columns(raw)
-    if "date" in raw.columns and "date_text" not in raw.columns:
-        raw = raw.withColumnRenamed("date", "date_text")
-    check_feed_columns(raw.columns)
-    typed = [F.col("date_text").cast("string").alias("date_text")]
-    for f in FEED_FILE_SCHEMA.fields[1:]:
-        src = F.expr(f"try_cast(`{f.name}` AS {f.dataType.simpleString()})") if f.name in raw.columns \
-            else F.lit(None).cast(f.dataType)
-        typed.append(src.alias(f.name))
-    df = raw.select(*typed, F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
-                    F.input_file_block_start().alias("_block"), F.monotonically_increasing_id().alias("_mid"))
-    df = df.checkpoint(eager=True)
+    parts = [typed_lines(spark, group) for group in files_by_header(spark, paths)]
+    if not parts:
+        raise MissingColumnsError(f"{paths}: no file has a header")
+    df = functools.reduce(DataFrame.union, parts).checkpoint(eager=True)
     splits = df.groupBy("file_name", "_block").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")

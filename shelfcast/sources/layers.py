@@ -21,6 +21,11 @@ def _period(date_col: str = "date"):
     return F.date_format(F.col(date_col), "yyyy-MM")
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory()
+
+
 def layer_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -28,11 +33,14 @@ def layer_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def read_layer(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A layer with its fixed schema; an absent layer reads as empty."""
+def read_layer(spark: SparkSession, path: str, schema: T.StructType, periods: list[str] | None = None) -> DataFrame:
+    """A layer with its fixed schema; an absent layer reads as empty. With periods, only those months are scanned."""
     if not layer_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField(PERIOD, T.StringType())])).parquet(path)
+    if periods is not None:
+        rows = rows.where(F.col(PERIOD).isin(periods))
+    return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
 def create_layer(spark: SparkSession, path: str, schema: T.StructType) -> None:
@@ -57,6 +65,11 @@ def append_layer(df: DataFrame, path: str, date_col: str = "date") -> None:
     _layout(df, date_col).write.mode("append").partitionBy(PERIOD).parquet(path)
 
 
+def in_order(rows: DataFrame) -> DataFrame:
+    """rows with _place, which grows in the order of the rows."""
+    return rows.withColumn("_place", F.monotonically_increasing_id())
+
+
 def keep_latest(rows: DataFrame, key: list[str], order_cols: list[str]) -> DataFrame:
     """One row per key: the one with the largest order tuple (a partial aggregate, no sort)."""
     others = [c for c in rows.columns if c not in key]
@@ -68,22 +81,18 @@ def upsert_layer(spark: SparkSession, incoming: DataFrame, path: str, schema: T.
                  key: list[str] = S.KEY, date_col: str = "date", order_cols: list[str] | None = None) -> None:
     """Keyed upsert: incoming rows replace stored rows of the same key, other rows stay.
 
-    With order_cols, the row with the larger order tuple wins instead, whichever side it is
-    on, so an older row arriving late never overwrites a newer stored one. Only the periods
-    touched by incoming rows are rewritten; the merged rows are checkpointed first so the
-    write never reads the files it replaces.
+    Of incoming rows that share a key, the later one wins. With order_cols, the row with the
+    larger order tuple wins instead, whichever side it is on, so an older row arriving late never
+    overwrites a newer stored one. Only the periods touched by incoming rows are read and
+    rewritten; the merged rows are checkpointed first so the write never reads the files it replaces.
     """
     cols = [f.name for f in schema.fields]
-    incoming = incoming.select(*cols)
+    merged = in_order(incoming.select(*cols))
     if layer_exists(spark, path):
-        current = read_layer(spark, path, schema)
-        touched = incoming.select(_period(date_col).alias(PERIOD)).distinct()
-        current = current.withColumn(PERIOD, _period(date_col)).join(touched, PERIOD, "left_semi").drop(PERIOD)
-        merged = incoming.withColumn("_rank", F.lit(1)).unionByName(current.withColumn("_rank", F.lit(0)))
-        merged = keep_latest(merged, key, (order_cols or []) + ["_rank"]).drop("_rank").select(*cols)
         merged = merged.checkpoint(eager=True)
-    else:
-        merged = keep_latest(incoming, key, order_cols) if order_cols else incoming
+        touched = [r[0] for r in merged.select(_period(date_col)).distinct().collect()]  # one for each month
+        merged = merged.unionByName(read_layer(spark, path, schema, touched).withColumn("_place", F.lit(-1).cast("bigint")))
+    merged = keep_latest(merged, key, (order_cols or []) + ["_place"]).select(*cols).checkpoint(eager=True)
     (_layout(merged, date_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PERIOD).parquet(path))
 
@@ -114,7 +123,8 @@ LAYER_SCHEMAS = {"origin": S.ORIGIN_SCHEMA, "enriched": S.ENRICHED_SCHEMA, "reco
 def write_layer(spark: SparkSession, df: DataFrame, root: str, layer: str, mode: str = "incremental") -> None:
     """Load rows into one of the layers under root.
 
-    mode 'incremental': only rows dated after the layer's last date are appended (high-water mark);
+    mode 'incremental': only rows dated after the layer's last date are appended (high-water mark), the later
+    one of those that share a key;
     'upsert': keyed upsert, later rows win; 'force': upsert without the high-water mark.
     """
     schema = LAYER_SCHEMAS[layer]
@@ -124,7 +134,7 @@ def write_layer(spark: SparkSession, df: DataFrame, root: str, layer: str, mode:
         last = read_layer(spark, path, schema).agg(F.max("date")).first()[0]
         if last is not None:
             rows = rows.where(F.col("date") > F.lit(last))
-        append_layer(rows, path)
+        append_layer(keep_latest(in_order(rows), S.KEY, ["_place"]).select(*schema.fieldNames()), path)
     elif mode in ("upsert", "force"):
         upsert_layer(spark, rows, path, schema)
     else:
@@ -138,5 +148,6 @@ def write_single_csv(df: DataFrame, path: str) -> str:
     results such as the forecast export of a few days.
     """
     (df.coalesce(1).write.mode("overwrite").option("header", True).option("encoding", "UTF-8")
-     .option("dateFormat", "yyyy-MM-dd").csv(path))
+     .option("dateFormat", "yyyy-MM-dd").option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return path

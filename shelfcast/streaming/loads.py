@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,44 +88,28 @@ def _utc_day(ts: str):
 
 def stream_feed_to_origin(spark: SparkSession, folder: str, files: DataFrame, panel: DataFrame, table: str,
                           checkpoint: str, glob: str | None = None, files_per_batch: int | None = 1) -> DataFrame:
-    """Append landed sales lines to the history layer batch by batch, with a high-water mark per batch.
+    """Add landed sales lines to the history layer, with a high-water mark per day of arrival.
 
-    Landed files are grouped by the UTC day of their modification time and the groups are
-    applied in day order: parse, quarantine, one winner per key (later file, then higher line),
-    then only rows dated after the panel's current last date (stored history plus rows appended
-    by earlier groups) are appended. Applied days are recorded in the table's progress log, so
-    a replayed stream batch skips them and every file counts once.
+    The stream lands every line once beside the table (the file sink keeps what it has committed). Then the lines
+    take effect by the UTC day on which their file was modified, however the micro-batches cut the days: a line counts
+    if it is dated after the stored history and after all lines of earlier days; of lines with one key the later file's
+    wins. Files that the listing lacks count as the earliest. The rows are upserted, so a repeated run changes nothing.
     """
-    progress = f"{table}_progress"
-    stored_max = panel.agg(F.max("date")).first()[0]
-    listing = files.select("file_name", "modified_at", _utc_day("modified_at").alias("batch_day"))
-
-    def handler(batch: DataFrame, epoch: int) -> None:
-        sess = batch.sparkSession
-        done = set()
-        if L.layer_exists(sess, progress):
-            done = {r.batch_day for r in sess.read.parquet(progress).collect()}
-        # Materialised once: every day group of the micro-batch reads it.
-        lines = batch.join(listing, "file_name", "inner").checkpoint(eager=True)
-        days = sorted(r.batch_day for r in lines.select("batch_day").distinct().collect())
-        for day in days:
-            if day in done:
-                continue
-            added = L.read_layer(sess, table, S.ORIGIN_SCHEMA).agg(F.max("date")).first()[0]
-            hw = max([d for d in (stored_max, added) if d is not None], default=None)
-            group = lines.where(F.col("batch_day") == F.lit(day)).drop("batch_day", "modified_at")
-            rows = FD.new_rows(group, files, hw).select(*S.ORIGIN_COLUMNS)
-            L.append_layer(rows, table)
-            sess.createDataFrame([(day,)], "batch_day date").write.mode("append").parquet(progress)
-            done.add(day)
-
-    _run(_file_stream(spark, folder, LANDED_FEED_SCHEMA, glob, files_per_batch), handler, checkpoint)
+    landed = f"{table}_lines"
+    (_file_stream(spark, folder, LANDED_FEED_SCHEMA, glob, files_per_batch).writeStream.format("parquet")
+     .option("path", landed).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
+    lines = FD.valid_lines(spark.read.schema(LANDED_FEED_SCHEMA).parquet(landed)).join(
+        files.select("file_name", _utc_day("modified_at").alias("batch_day")), "file_name", "left")
+    earlier = Window.orderBy(F.asc_nulls_first("batch_day")).rowsBetween(Window.unboundedPreceding, -1)
+    marks = lines.groupBy("batch_day").agg(F.max("date").alias("last")).select(  # one row for each day
+        F.col("batch_day").alias("day"), F.greatest(F.max("last").over(earlier), F.lit(panel.agg(F.max("date")).first()[0])).alias("mark"))
+    fresh = lines.join(F.broadcast(marks), F.col("batch_day").eqNullSafe(F.col("day"))).where("mark is null or date > mark")
+    L.upsert_layer(spark, FD.pick_winners(fresh, files), table, S.ORIGIN_SCHEMA)
     return L.read_layer(spark, table, S.ORIGIN_SCHEMA)
 
 
 def _number_lines(batch: DataFrame) -> DataFrame:
     """line_no per file from split start offsets and row order within each split (see read_landed_csv)."""
-    from pyspark.sql import Window
     df = batch.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     splits = df.groupBy("file_name", "_block").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)

@@ -154,3 +154,15 @@ def test_ingest_quarantines_lines_with_reasons(spark, mid_dir, monkeypatch):
         f"FROM '{mid_dir}/landed_feed.parquet'")}) WHERE date IS NULL""").fetchall()[0][0]
     assert reasons.get("bad_date", 0) == want
     assert sum(reasons.values()) >= want
+
+
+def test_read_landed_csv_with_two_column_orders(spark, tmp_path):
+    from shelfcast.sources.feed import MissingColumnsError, read_landed_csv
+    # made-up sales files for the test
+    (tmp_path / "a.csv").write_text("date_text,store_id,product_id,sold_qty\n2026-01-01,S1,P1,3\n")
+    (tmp_path / "b.csv").write_text("sold_qty,product_id,store_id,date_text\n4,P2,S2,2026-01-02\n5,P3,S2,2026-01-02\n")
+    rows = sorted((r.file_name, r.line_no, r.date_text, r.store_id, r.product_id, r.sold_qty) for r in read_landed_csv(spark, str(tmp_path)).collect())
+    assert rows == [("a.csv", 1, "2026-01-01", "S1", "P1", 3), ("b.csv", 1, "2026-01-02", "S2", "P2", 4), ("b.csv", 2, "2026-01-02", "S2", "P3", 5)]
+    (tmp_path / "c.csv").write_text("store_id,product_id,sold_qty\nS1,P1,3\n")
+    with pytest.raises(MissingColumnsError):
+        read_landed_csv(spark, str(tmp_path))
