@@ -22,12 +22,12 @@ def test_stream_equals_batch(spark, mid_dir, job, sql):
 
 def _split(src, dst, parts, order):
     """Land a table as several files, newest rows first, so batches arrive out of order."""
-    table = pq.read_table(src).to_pandas().sort_values(order, ascending=False)
+    table = pq.read_table(src).sort_by([(order, "descending")])
     os.makedirs(dst)
     n = len(table)
     for i in range(parts):
-        chunk = table.iloc[i * n // parts:(i + 1) * n // parts]
-        chunk.to_parquet(os.path.join(dst, f"part-{i:03d}.parquet"), index=False)
+        chunk = table.slice(i * n // parts, (i + 1) * n // parts - i * n // parts)
+        pq.write_table(chunk, os.path.join(dst, f"part-{i:03d}.parquet"))
 
 
 def test_forecast_stream_out_of_order_and_restart(spark, mid_dir, tmp_path):
@@ -95,3 +95,16 @@ def test_forecast_stream_resumes_when_more_files_land(spark, mid_dir, tmp_path):
         shutil.copy(os.path.join(staged, name), landing / name)
     out = ST.stream_forecast_upsert(spark, str(landing), table, ckpt, files_per_batch=1)
     assert_same(out, mid_dir, FC.UPSERT_FORECAST_LAYER_SQL)
+
+
+@pytest.mark.parametrize("job,table,order,sql", [
+    (P.stream_forecast_upsert, "forecast_log", "loaded_at", FC.UPSERT_FORECAST_LAYER_SQL),
+    (P.stream_feed_to_origin, "landed_feed", "line_no", FP.INGEST_SALES_FILE_SQL),
+], ids=["forecast", "feed"])
+def test_table_stored_as_a_folder(spark, small_dir, tmp_path, job, table, order, sql):
+    """Split by line number, each day's lines come in several micro-batches."""
+    for name in os.listdir(small_dir):
+        if name in ("feed_files.parquet", "origin_daily.parquet"):
+            os.symlink(os.path.join(small_dir, name), tmp_path / name)
+    _split(os.path.join(small_dir, f"{table}.parquet"), str(tmp_path / f"{table}.parquet"), 3, order)
+    assert_same(job(spark, str(tmp_path)), small_dir, sql)
