@@ -1,11 +1,11 @@
-"""Lines that repeat earlier ones, but for one word, across all documents."""
+"""Lines that repeat earlier ones, long lines also but for one word, across all documents."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MIN_WORDS = 5  # one changed word leaves at least four fifths of a line
+MIN_WORDS = 5  # of lines that may differ in a word: it leaves at least four fifths of them
 
 
 def half_keys(words: Column) -> Column:
@@ -45,11 +45,12 @@ def one_edit_apart(a: Column, b: Column) -> Column:
 
 
 def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """docs (doc_id, text, ...) with text less the lines that an earlier line equals up to one word, and dropped_lines.
+    """docs (doc_id, text, ...) with text less the lines that repeat an earlier line, and dropped_lines.
 
     Lines part at newlines and are compared by their words between spaces. Earlier means a smaller doc_id, then an
-    earlier line; the first line of its kind stays. Lines of fewer than min_words words stay, so blank lines and headings
-    do. Texts may become empty; null texts stay null. Equal rows are treated alike, so both keep their lines. A column
+    earlier line; the first line of its kind stays. Lines of at least min_words words also go if they repeat such a line
+    but for one word; in shorter ones a word is too large a share, so they go only if all words are equal. Blank lines stay.
+    Texts may become empty; null texts stay null. Equal rows are treated alike, so both keep their lines. A column
     dropped_lines of docs is replaced.
 
     Equal lines are first reduced to one. Lines one edit apart agree in their first or last half; only lines that share
@@ -60,9 +61,14 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     docs = docs.drop("dropped_lines")
     text_key = F.xxhash64("text")
     split_line = lambda line: F.filter(F.split(line, " "), lambda w: w != "")
-    lines = docs.select("doc_id", text_key.alias("text_key"), F.posexplode(F.split("text", "\n")).alias("place", "text")).select(
-        "doc_id", "text_key", "place", split_line("text").alias("words")).where(F.size("words") >= min_words)
-    lines = lines.select("doc_id", "text_key", "place", F.xxhash64("words").alias("line"), half_keys(F.col("words")).alias("halves")).checkpoint()
+
+    def hashed(words: Column) -> Column:
+        line = F.struct(F.xxhash64(words).alias("line"), F.when(F.size(words) >= min_words, half_keys(words)).alias("halves"))
+        return F.when(F.exists(words, lambda w: F.regexp_like(w, F.lit(r"[^\s\p{Z}]"))), line)
+
+    # kept as one row for each text: rows for each line would take twice the room
+    texts = docs.select("doc_id", text_key.alias("text_key"), F.transform(F.transform(F.split("text", "\n"), split_line), hashed).alias("lines")).checkpoint()
+    lines = texts.select("doc_id", "text_key", F.posexplode("lines").alias("place", "of")).where("of is not null").select("doc_id", "text_key", "place", "of.*")
     place = F.struct("doc_id", "text_key", "place")
     kinds = lines.groupBy("line").agg(F.min(place).alias("first"), F.first("halves").alias("halves")).checkpoint()
 

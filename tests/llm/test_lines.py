@@ -20,10 +20,9 @@ def expected(rows):
         kept = []
         for line in text.split("\n"):
             words = [w for w in line.split(" ") if w]
-            if len(words) < 5 or not any(near(words, other) for other in seen):
+            if not words or not any(words == other or min(len(words), len(other)) >= 5 and near(words, other) for other in seen):
                 kept.append(line)
-            if len(words) >= 5:
-                seen.append(words)
+            seen.append(words)
         out[doc_id] = "\n".join(kept)
     return out
 
@@ -45,6 +44,12 @@ def test_same_as_comparing_all_lines(table):
     assert got == expected(rows)
 
 
+def test_short_lines_go_if_equal(table):
+    rows = [(1, "All rights reserved.\n\nHome"), (2, "All  rights reserved.\n\n\t\nHome page"), (3, "Home\nNo rights reserved.\n\n\t\nHome")]
+    got = {r.doc_id: (r.text, r.dropped_lines) for r in without_repeated_lines(table(rows)).collect()}
+    assert got == {1: (rows[0][1], 0), 2: ("\n\t\nHome page", 1), 3: ("No rights reserved.\n\n\t", 2)}
+
+
 def test_odd_rows(table):
     line = "one two three four five"
     rows = [(1, line), (1, line), (2, None), (3, ""), (4, f"\n\n{line}\nshort one"), (None, f"{line} six"), (5, line + " x" * 5000)]
