@@ -19,8 +19,8 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 NUMBER = r"[+(]{0,2}[0-9][0-9\x20()./-]{5,40}[0-9]"
 WRITTEN = r"(?i)\b[a-z0-9._%+-]{1,64}\x20?[\[(]\x20?at\x20?[\])]\x20?[a-z0-9-]{1,63}(?:\x20?(?:\.|[\[(]\x20?dot\x20?[\])])\x20?[a-z0-9-]{2,63}){1,4}"
 
-SAMPLE_ROWS = 20_000  # candidates that the trees are fitted on at most
-PRECISION = 0.95  # on candidates kept from the fit, for the threshold
+SAMPLE_ROWS = 20_000  # candidates that the trees are fitted on, about, if there are as many
+PRECISION = 0.95  # on candidates not used in the fit, for the threshold
 KINDS = ["email", "ip", "card", "phone"]
 
 
@@ -51,53 +51,64 @@ def features(s: Column) -> list[Column]:
             *(F.regexp_like(before, F.lit(c)).cast("int").alias(f"cue{i}") for i, c in enumerate(cues))]
 
 
-def likely(candidates: DataFrame, sample_rows: int = SAMPLE_ROWS, precision: float = PRECISION) -> DataFrame:
+def likely(candidates: DataFrame, examples: DataFrame, sample_rows: int = SAMPLE_ROWS, precision: float = PRECISION) -> DataFrame:
     """The rows of candidates (key, start, rank, end, kind, known, and the features) that trees take for personal data.
 
-    The trees learn to tell candidates that a fixed form confirms (known) from the rest. The threshold is the lowest
-    score from which on so great a share of held-back candidates is confirmed; the unconfirmed ones above it are
-    returned. With fewer than twenty candidates of either sort there is nothing to learn, and no row is returned.
+    The trees learn to tell candidates that a fixed form confirms (known) from the rest, on up to half of sample_rows of
+    each sort and three quarters of it at most. The threshold is the lowest score from which on so great a share of all
+    other candidates is confirmed; the unconfirmed ones above it are returned, those of the fit included. examples, rows
+    like candidates, take part in both steps but are not returned, so that small tables are judged as well.
     """
     names = [c for c in candidates.columns if c not in ("key", "start", "rank", "end", "kind", "known")]
-    order = F.xxhash64("key", "start", "end")
-    sample = candidates.withColumn("held_back", F.pmod(order, F.lit(4)) == 0).orderBy(order, "key", "start").limit(sample_rows).checkpoint()
-    fit = sample.where("not held_back").withColumn("label", F.col("known").cast("double"))
-    sorts = {r["label"]: r["count"] for r in fit.groupBy("label").count().collect()}
-    if min(sorts.get(0.0, 0), sorts.get(1.0, 0)) < 20:
-        return candidates.where("false")
+    place = F.pmod(F.xxhash64("key", "start", "end"), F.lit(1 << 20)) / (1 << 20)  # even over 0 to 1
+    rows = candidates.withColumn("own", F.lit(True)).union(examples.withColumn("own", F.lit(False))).withColumn("place", place).checkpoint()
+    totals = {r["known"]: r["count"] for r in rows.groupBy("known").count().collect()}
+    share = {known: min(0.75, sample_rows / 2 / n) for known, n in totals.items()}
+    in_fit = F.col("place") < F.when(F.col("known"), share[True]).otherwise(share[False])
     vectors = VectorAssembler(inputCols=names, outputCol="features")
+    fit = rows.where(in_fit).withColumn("label", F.col("known").cast("double")).coalesce(1).checkpoint()
     trees = GBTClassifier(maxIter=10, maxDepth=4, seed=11).fit(vectors.transform(fit))
-    score = vector_to_array("probability")[1]
-    scored = lambda rows: trees.transform(vectors.transform(rows)).withColumn("score", score)
-    steps = scored(sample.where("held_back")).groupBy(F.floor(F.col("score") * 100).alias("step")).agg(
-        F.count("*").alias("n"), F.sum(F.col("known").cast("int")).alias("known")).collect()  # up to 101 rows
-    threshold, n, known = None, 0, 0
+    scored = trees.transform(vectors.transform(rows)).withColumn("score", vector_to_array("probability")[1])
+    steps = scored.where(~in_fit).groupBy(F.floor(F.col("score") * 100).alias("step")).agg(
+        F.count_if("known").alias("known"), F.count_if(~F.col("known")).alias("other")).collect()  # up to 101 rows
+    # each sort counts as much as it does among all candidates, however many of it went into the fit
+    threshold, known, other = None, 0.0, 0.0
     for row in sorted(steps, key=lambda r: -r.step):
-        n, known = n + row.n, known + row.known
-        if known >= precision * n:
+        known, other = known + row.known / (1 - share[True]), other + row.other / (1 - share[False])
+        if known >= precision * (known + other):
             threshold = row.step / 100
-    return scored(candidates).where((F.col("score") >= threshold) & ~F.col("known")) if threshold is not None else candidates.where("false")
+    chosen = F.col("score") >= threshold if threshold is not None else F.lit(False)
+    return scored.where(chosen & F.col("own") & ~F.col("known")).select(candidates.columns)
 
 
-def find_personal_data(docs: DataFrame) -> DataFrame:
-    """doc_id, base and spans (arrays of start, rank, end, kind) of every row of docs (doc_id, text).
+def example_texts() -> list[str]:
+    """Made-up texts with numbers of persons in confirmed forms, and with other numbers."""
+    persons = [f"{cue} +{form.format(a=200 + 7 * i, b=310 + 11 * i, c=4000 + 37 * i)}" for i in range(10)
+               for cue in ("call", "phone", "Tel.", "mobile:", "my number is")
+               for form in ("1 {a} {b} {c}", "1-{a}-{b}-{c}", "49 {a} {b}{c}", "44 ({a}) {b}-{c}")]
+    others = [f"{cue} {form.format(a=1 + i, b=10 + i, c=1990 + 3 * i)}" for i in range(10)
+              for cue in ("on", "section", "order", "pages", "version")
+              for form in ("{c}-0{b}-{b}", "{b}.{b}.{c}", "{a}.{b} - {c}", "{c}{b}{c}{a}")]
+    return persons + others
 
-    base has the fixed forms: email, ip (parts up to 255), card (14 to 19 digits that pass the Luhn check) and phone
-    (10 to 15 digits after a plus). spans adds the kinds number and written: candidates from wide patterns, apart from
-    the base spans, that the trees of likely() select. A null text counts as empty; repeated rows repeat.
-    """
+
+def matched(docs: DataFrame) -> DataFrame:
+    """doc_id, key, base, and the matches of the wide patterns (numbers, written) of every row of docs."""
     text, t = F.coalesce("text", F.lit("")), F.col("t")
     none = find_spans(F.lit(""), IP)
     where = lambda char, spans: F.when(F.contains(t, F.lit(char)), spans).otherwise(none)
     length = lambda s: F.length(digits(s["match"]))
-    rows = docs.select("doc_id", text.alias("t")).select(
+    return docs.select("doc_id", text.alias("t")).select(
         "doc_id", F.xxhash64("doc_id", "t").alias("key"),
         listed(email=where("@", find_spans(t, EMAIL)),
                ip=where(".", F.filter(find_spans(t, IP), lambda s: F.forall(F.split(s["match"], r"\."), lambda p: p.cast("double") <= 255))),
                card=F.filter(find_spans(t, CARD), lambda s: (length(s) <= 19) & passes_luhn(digits(s["match"]))),
                phone=where("+", F.filter(find_spans(t, PHONE), lambda s: length(s).between(10, 15)))).alias("base"),
-        find_spans(t, NUMBER).alias("numbers"), F.when(F.regexp_like(t, F.lit(r"(?i)[\[(]\x20?at")), find_spans(t, WRITTEN)).otherwise(none).alias("written")).checkpoint()
+        find_spans(t, NUMBER).alias("numbers"), F.when(F.regexp_like(t, F.lit(r"(?i)[\[(]\x20?at")), find_spans(t, WRITTEN)).otherwise(none).alias("written"))
 
+
+def candidates(rows: DataFrame) -> DataFrame:
+    """Each match of the wide patterns in rows of matched(), whether it is known from the base spans, and its features."""
     def wide(name: str, rank: int, kind: str) -> DataFrame:
         known = lambda s: F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
         # judged inside the row, so that no candidate carries all base spans of a long text along
@@ -106,5 +117,17 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         return rows.select("key", F.explode(marked).alias("c")).select(
             "key", s["start"].alias("start"), F.lit(rank).alias("rank"), s["end"].alias("end"), F.lit(kind).alias("kind"), "c.known", *features(s))
 
-    found = likely(wide("numbers", len(KINDS), "number").union(wide("written", len(KINDS) + 1, "written")).distinct())
+    return wide("numbers", len(KINDS), "number").union(wide("written", len(KINDS) + 1, "written")).distinct()
+
+
+def find_personal_data(docs: DataFrame) -> DataFrame:
+    """doc_id, base and spans (arrays of start, rank, end, kind) of every row of docs (doc_id, text).
+
+    base has the fixed forms: email, ip (parts up to 255), card (14 to 19 digits that pass the Luhn check) and phone
+    (10 to 15 digits after a plus). spans adds the kinds number and written: candidates from wide patterns, apart from
+    the base spans, that the trees of likely() select. A null text counts as empty; repeated rows repeat.
+    """
+    rows = matched(docs).checkpoint()
+    examples = docs.sparkSession.range(0, 1, 1, 1).select(F.posexplode(F.lit(example_texts())).alias("doc_id", "text"))
+    found = likely(candidates(rows), candidates(matched(examples)))
     return with_added(rows.select("doc_id", "key", "base"), found).select("doc_id", "base", "spans")

@@ -73,3 +73,19 @@ def test_trees_add_numbers_like_the_confirmed_ones(table):
     rows += [(i, f"call phone {rng.randint(1, 9)} {number(3)} {number(3)} {number(4)} today") for i in range(800, 808)]
     got = {r.doc_id: len(r.spans) - len(r.base) for r in find_personal_data(table(rows)).collect()}
     assert sum(got[i] for i in range(800, 808)) >= 6 and sum(got[i] for i in range(400, 800)) <= 20
+
+
+def test_trees_judge_candidates_of_small_tables(table):
+    rows = [(1, "call phone 1 212 555 0147 today"), (2, "section 4.2 - 1987 of the report"), (3, "nothing")]
+    got = {r.doc_id: [s.kind for s in r.spans] for r in find_personal_data(table(rows)).collect()}
+    assert got == {1: ["number"], 2: [], 3: []}
+
+
+def test_rare_sort_of_candidates_is_learned_from(table):
+    rng = random.Random(5)
+    number = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
+    rows = [(i, " ".join(f"section {number(1)}.{number(1)} - {number(4)} of" for _ in range(60))) for i in range(500)]
+    rows += [(i, f"call phone +{rng.randint(1, 9)} {number(3)} {number(3)} {number(4)} today") for i in range(500, 530)]
+    rows += [(i, f"call phone {rng.randint(1, 9)} {number(3)} {number(3)} {number(4)} today") for i in range(530, 531)]
+    got = {r.doc_id: len(r.spans) - len(r.base) for r in find_personal_data(table(rows)).collect()}
+    assert got[530] == 1 and sum(got[i] for i in range(500)) == 0
