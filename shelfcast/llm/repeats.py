@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import bounded
@@ -16,6 +16,8 @@ from shelfcast.llm.batches import bounded
 PASSAGE = 50  # bytes
 GRAM = 16  # bytes of an anchor
 SORTED_BYTES = 8 << 20  # text that is suffix-sorted at once
+ANCHOR_RUNS = SORTED_BYTES // (2 * PASSAGE - GRAM)  # of one anchor; their text is at most what is sorted at once
+SENT_RUNS = 1 << 15  # runs whose text is put together at once
 
 
 def eights(data: np.ndarray) -> np.ndarray:
@@ -50,6 +52,22 @@ def anchored(texts: pa.Array) -> tuple[np.ndarray, ...]:
     return row[first], place[first] - begin[row[first]], np.diff(np.r_[first, len(row)]), grams[anchor[first]].view(np.int64), data, begin
 
 
+def single_passages(runs: tuple[np.ndarray, ...], large: np.ndarray, data: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, ...]:
+    """runs (row, start, number of passages, anchor) with the large ones cut into their passages.
+
+    The anchor of such a passage is mixed with all of its bytes: equal passages still have equal anchors, others don't.
+    """
+    times = np.where(large, runs[2], 1)
+    row, start, count, anchor, large = (np.repeat(x, times) for x in (*runs, large))
+    start = start + np.arange(len(row)) - np.repeat(np.cumsum(times) - times, times)
+    words, at, mixed = eights(data), (begin[row] + start)[large], anchor[large].view(np.uint64)
+    for place in (*range(0, PASSAGE - 8, 8), PASSAGE - 8):
+        mixed = (mixed ^ words[at + place]) * np.uint64(0xBF58476D1CE4E5B9)
+        mixed ^= mixed >> np.uint64(29)
+    anchor[large] = mixed.view(np.int64)
+    return row, start, np.where(large, 1, count), anchor
+
+
 def suffix_order(data: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Places of data in the order of their suffixes, as far as the first PASSAGE bytes and more decide it.
 
@@ -117,7 +135,7 @@ def first_owners(contexts: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
     return [found[a:a + n - PASSAGE + 1] for a, n in zip(begin, sizes)]
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, anchor_runs: int = ANCHOR_RUNS) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans, kept (binary): every text less the passages that an earlier document holds.
 
     A byte goes if a string of PASSAGE bytes over it also starts in a document with a smaller doc_id (a whole number), as
@@ -126,6 +144,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     Passages are grouped by anchor. Anchors of a single document need no more; for the others, the text around the
     anchor is taken from the documents, equal ones are reduced to one, and those of an anchor are suffix-sorted together.
+    Anchors of more than anchor_runs places, as a very common passage has, are split by the bytes of each passage, so that
+    no task holds all the text around one.
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
 
@@ -138,15 +158,18 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text"):
             row, start, count, anchor, data, begin = anchored(batch["text"])
-            shared = batch["starts"]
-            wanted = np.repeat(np.arange(batch.num_rows), pc.list_value_length(shared).to_numpy()) << 32 | shared.flatten().to_numpy()
-            chosen = np.flatnonzero(np.isin(row << 32 | start, wanted))
-            row, start, count = row[chosen], start[chosen], count[chosen]
-            size, at = count + PASSAGE - 1, begin[row] + start
-            flat = data[np.repeat(at - np.cumsum(size) + size, size) + np.arange(size.sum())]
-            text = pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(np.r_[0, np.cumsum(size)].astype(np.int32)), pa.py_buffer(flat)])
-            yield pa.record_batch({"doc_id": batch["doc_id"].take(pa.array(row)), "text_key": batch["text_key"].take(pa.array(row)),
-                                   "start": pa.array(start, pa.int32()), "anchor": anchor[chosen], "context": text})
+            places = lambda name: (np.repeat(np.arange(batch.num_rows), pc.list_value_length(batch[name]).to_numpy()) << 32) | batch[name].flatten().to_numpy()
+            chosen = np.flatnonzero(np.isin(row << 32 | start, places("starts")))
+            row, start, count, anchor = (x[chosen] for x in (row, start, count, anchor))
+            if len(large := places("large")):
+                row, start, count, anchor = single_passages((row, start, count, anchor), np.isin(row << 32 | start, large), data, begin)
+            for first in range(0, len(row), SENT_RUNS):
+                part = slice(first, first + SENT_RUNS)
+                size, at, rows_of = count[part] + PASSAGE - 1, (begin[row] + start)[part], pa.array(row[part])
+                flat = data[np.repeat(at - np.cumsum(size) + size, size) + np.arange(size.sum())]
+                text = pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(np.r_[0, np.cumsum(size)].astype(np.int32)), pa.py_buffer(flat)])
+                yield pa.record_batch({"doc_id": batch["doc_id"].take(rows_of), "text_key": batch["text_key"].take(rows_of),
+                                       "start": pa.array(start[part], pa.int32()), "anchor": anchor[part], "context": text})
 
     def owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -187,10 +210,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             yield pa.record_batch([batch["doc_id"], *(pa.array(x, pa.int64()) for x in (sizes, removed, spans)), pa.array(kept, pa.binary())],
                                   names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    by_anchor = Window.partitionBy("anchor")
     found = rows.where("doc_id is not null").withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(anchors, "doc_id long, text_key long, start int, anchor long")
-    shared = (found.withColumns({"least": F.min("doc_id").over(by_anchor), "most": F.max("doc_id").over(by_anchor)}).where("least < most")
-              .groupBy("doc_id", "text_key").agg(F.collect_list("start").alias("starts"))).checkpoint()
+    common = found.groupBy("anchor").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), F.count("*").alias("n")).where("least < most")
+    # joined by the inverted anchor: both sides are then dealt anew for the join, and only such joins does Spark split at a common key
+    common = common.select(F.bitwise_not("anchor").alias("inverse"), (F.col("n") > anchor_runs).alias("is_large"))
+    shared = (found.join(common, F.bitwise_not("anchor") == F.col("inverse")).groupBy("doc_id", "text_key")
+              .agg(F.collect_list("start").alias("starts"), F.collect_list(F.when(F.col("is_large"), F.col("start"))).alias("large"))).checkpoint()
     around = rows.withColumn("doc_id", F.col("doc_id").cast("long")).join(shared, ["doc_id", "text_key"]).mapInArrow(
         contexts, "doc_id long, text_key long, start int, anchor long, context binary").withColumn("context_key", F.xxhash64("anchor", "context"))
     distinct = around.groupBy("anchor", "context_key", "context").agg(F.min("doc_id").alias("owner"))

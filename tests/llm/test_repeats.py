@@ -2,7 +2,10 @@
 
 import random
 
-from shelfcast.llm.repeats import remove_repeats
+import numpy as np
+import pyarrow as pa
+
+from shelfcast.llm.repeats import anchored, remove_repeats, single_passages
 
 
 def expected(rows):
@@ -32,4 +35,19 @@ def test_same_as_searching_every_string(table):
     rows += [(70, None), (71, ""), (72, rows[3][1]), (72, rows[3][1]), (72, passages[5] * 2), (None, passages[4]), (-5, passages[6]), (73, "a" * 30_000)]
     got = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(table(rows)).collect()]
     assert sorted(got, key=str) == expected(rows)
+    split = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(table(rows), anchor_runs=3).collect()]
+    assert sorted(split, key=str) == expected(rows)
     assert remove_repeats(table([])).count() == 0
+
+
+def test_common_anchor_is_split_by_passage():
+    rng = random.Random(2)
+    common = "".join(rng.choice("abcdefgh") for _ in range(60))
+    texts = ["".join(rng.choice("qrstuv") for _ in range(40)) + common for _ in range(200)]
+    *runs, data, begin = anchored(pa.array(texts))
+    row, start, count, anchor = single_passages(runs, np.ones(len(runs[0]), bool), data, begin)
+    passages = {}
+    for r, at, key in zip(row.tolist(), start.tolist(), anchor.tolist()):
+        passages.setdefault(key, set()).add(texts[r][at:at + 50])
+    assert len(row) == 200 * 51 and set(count) == {1}
+    assert all(len(p) == 1 for p in passages.values()) and len(passages) == len(set.union(*passages.values()))
