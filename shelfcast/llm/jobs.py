@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import contamination, credentials, lines, nearest, personal_data, repeats, simhash, spans, subwords, token_store, toxicity
+from shelfcast.llm import contamination, credentials, lines, nearest, passages, personal_data, repeats, runs, simhash, spans, subwords, token_store, toxicity
 from shelfcast.session import new_work_dir
 from shelfcast.sources.tables import read_table
 
@@ -87,3 +87,23 @@ def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of every document repeats earlier ones in strings of 50 bytes, and a checksum of what is left."""
     found = repeats.remove_repeats(read_table(spark, base_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Per document of docs: how many periodic runs it has, the longest one, and checksums of all runs and of the collapsed text."""
+    found = runs.find_runs(docs)
+    longest = F.element_at(F.array_sort("runs", lambda a, b: F.when(a["length"] != b["length"], F.sign(b["length"] - a["length"])).when(
+        a["start"] != b["start"], F.sign(a["start"] - b["start"])).otherwise(F.sign(a["period"] - b["period"])).cast("int")), 1)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = found.withColumn("longest", F.when(F.size("runs") > 0, longest))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length", "longest.period",
+        F.expr("longest.length * 1000 div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def documents_without_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of every document stand in passages of 50 words that earlier ones hold, and a checksum of the others."""
+    found = passages.remove_passages(read_table(spark, base_dir, "documents"))
+    removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda n, r: n + r["length"])
+    return found.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
