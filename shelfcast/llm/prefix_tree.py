@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.session import new_work_dir
 
-BRANCH = 10_000  # conversations of a branch that one task holds
+BRANCH = 1_000  # conversations of a branch that one task holds
 TOP_NODES = 1_000_000  # nodes above the branches at most; they are broadcast
 BLOCK = 1 << 17  # nodes of whole branches that a task rolls up at once
 
