@@ -44,9 +44,12 @@ def priced_last_date(panel: DataFrame):
     return max_date(per_pair.where(F.col("priced")).select(F.col("d").alias("date")))
 
 
-def enrich_history(panel: DataFrame, daily_weather: DataFrame) -> DataFrame:
-    """The enriched training layer (26 columns) from the history panel and daily weather."""
-    last = priced_last_date(panel)
+def enrich_history(panel: DataFrame, daily_weather: DataFrame, last: dt.date | None = None) -> DataFrame:
+    """The enriched training layer (26 columns) from the history panel and daily weather.
+
+    last is the date that the activity rule counts back from, if panel holds only some pairs of a history.
+    """
+    last = last or priced_last_date(panel)
     df = _fill_and_clip(panel.select(*S.ORIGIN_COLUMNS))
     df = keep_live_pairs(df, last)
     df = attach_season_class(df)

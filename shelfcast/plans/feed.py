@@ -160,12 +160,16 @@ def ingest_sales_file(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.read_layer(spark, out, S.ORIGIN_SCHEMA)
 
 
-def _write_quarantine(feed: DataFrame, path: str) -> None:
-    """Keep the lines held back by the load (bad date, missing id or value) with the reason, for review."""
-    q = FD.quarantined_lines(feed)
+def held_back_lines(feed: DataFrame) -> DataFrame:
+    """The lines that a load holds back, with the reason: bad date, missing id or missing value."""
     reason = (F.when(F.col("date").isNull(), F.lit("bad_date"))
               .when(~FD.has_ids(), F.lit("missing_id")).otherwise(F.lit("missing_value")))
-    q.withColumn("reason", reason).write.mode("append").parquet(path)
+    return FD.quarantined_lines(feed).withColumn("reason", reason)
+
+
+def _write_quarantine(feed: DataFrame, path: str) -> None:
+    """Keep the lines held back by the load for review."""
+    held_back_lines(feed).write.mode("append").parquet(path)
 
 
 INGEST_SALES_FILE_SQL = f"""

@@ -40,7 +40,8 @@ def read_layer(spark: SparkSession, path: str, schema: T.StructType, periods: li
     rows = spark.read.schema(T.StructType([*schema.fields, T.StructField(PERIOD, T.StringType())])).parquet(path)
     if periods is not None:
         rows = rows.where(F.col(PERIOD).isin(periods))
-    return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    return rows.where("date is not null") if "date" in rows.columns else rows
 
 
 def create_layer(spark: SparkSession, path: str, schema: T.StructType) -> None:
@@ -97,6 +98,22 @@ def upsert_layer(spark: SparkSession, incoming: DataFrame, path: str, schema: T.
      .partitionBy(PERIOD).parquet(path))
 
 
+def apply_changes(spark: SparkSession, changes: DataFrame, path: str, schema: T.StructType) -> None:
+    """Apply a change set (see operators.changes) to a layer: write 'added' and 'changed' rows, delete 'removed' ones.
+
+    Only the months that it touches are read and rewritten. Each gets one row without a date, which read_layer leaves out,
+    so that a month which loses all of its rows is replaced too.
+    """
+    columns = schema.fieldNames()
+    months = [r[0] for r in changes.select(_period()).distinct().collect()]
+    kept = read_layer(spark, path, schema, months).join(changes.select(*S.KEY), S.KEY, "left_anti").select(*columns)
+    rows = kept.unionByName(changes.where("change <> 'removed'").select(*columns)).withColumn(PERIOD, _period())
+    marks = spark.createDataFrame([(m,) for m in months], f"{PERIOD} string")
+    rows = rows.unionByName(marks, allowMissingColumns=True).checkpoint()
+    (rows.sortWithinPartitions(PERIOD, *S.PAIR, "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(PERIOD).parquet(path))
+
+
 # Optional columns of a layer and the value they take when a source does not provide them.
 OPTIONAL_DEFAULTS = {"temp_c": 0.0, "pressure_mmhg": 0.0}
 
