@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions import clip0
+from shelfcast import schema as S
+from shelfcast.functions import clip0, is_lost, season_of
 from shelfcast.operators import forecasts as FC
+from shelfcast.operators.drift import largest_distance
+from shelfcast.plans.assortment import LAST_30_DATES_SLICE_SQL, last_30_dates_slice
+from shelfcast.plans.enriched import CLEAN_TRAINING_PANEL_SQL, build_enriched
+from shelfcast.plans.feed import INGEST_SALES_FILE_SQL, new_feed_rows
 from shelfcast.sources.tables import read_table
 
 
@@ -142,3 +147,64 @@ def delivery_lag_by_store(spark: SparkSession, base_dir: str, accuracy: int = 10
         F.count(F.lit(1)).alias("matches"), F.sum("units").cast("bigint").alias("units"),
         F.avg("lag_days").alias("mean_lag_days"),
         F.percentile_approx("lag_days", 0.5, accuracy).cast("int").alias("approx_median_lag"))
+
+
+def new_days_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether the newly landed days still look like the last 30 days of history, measure by measure; an unknown price (0) doesn't count."""
+    known = lambda df: df.withColumn("price", F.nullif("price", F.lit(0.0)))
+    found = largest_distance(known(last_30_dates_slice(spark, base_dir)), known(new_feed_rows(spark, base_dir)), ["price", *S.QUANTITY_COLUMNS])
+    return found.withColumnsRenamed({"old_values": "history_values", "old_mean": "history_mean"})
+
+
+NEW_DAYS_DRIFT_SQL = "WITH h AS (%s), n AS (%s)\n" % (LAST_30_DATES_SLICE_SQL, INGEST_SALES_FILE_SQL) + "\nUNION ALL ".join(f"""
+SELECT * FROM (
+  WITH v AS (SELECT CAST({c} AS DOUBLE) AS v, 1 AS h, 0 AS n FROM h UNION ALL SELECT {c}, 0, 1 FROM n),
+  k AS (SELECT * FROM v WHERE v IS NOT NULL {"AND v <> 0" if c == "price" else ""}),
+  g AS (SELECT v, SUM(SUM(h)) OVER (ORDER BY v) / NULLIF((SELECT SUM(h) FROM k), 0) AS hs,
+               SUM(SUM(n)) OVER (ORDER BY v) / NULLIF((SELECT SUM(n) FROM k), 0) AS ns FROM k GROUP BY v)
+  SELECT '{c}' AS column_name, CAST(COALESCE(SUM(h), 0) AS BIGINT) AS history_values, CAST(COALESCE(SUM(n), 0) AS BIGINT) AS new_values,
+         AVG(v) FILTER (WHERE h = 1) AS history_mean, AVG(v) FILTER (WHERE n = 1) AS new_mean, (SELECT MAX(ABS(hs - ns)) FROM g) AS drift FROM k)"""
+    for c in ["price", *S.QUANTITY_COLUMNS])
+
+
+def substitute_sales_shift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per pair, how much more other products with its generic name sell in the store on days on which it is lost.
+
+    A row's substitutes are counted by taking its own product away from the totals of its store, day and generic name.
+    """
+    rows = read_table(spark, base_dir, "origin_daily").where("inn is not null").select(*S.KEY, "inn", clip0("sold_qty").alias("sold"), is_lost().alias("is_lost"))
+    group = Window.partitionBy("date", "store_id", "inn")
+    own = Window.partitionBy("date", "store_id", "inn", "product_id")
+    others = F.count("*").over(group) - F.count("*").over(own)
+    rows = rows.select(*S.PAIR, "is_lost", others.alias("others"), (F.sum("sold").over(group) - F.sum("sold").over(own)).alias("substitute_sold")).where("others > 0")
+    lost, sold = F.col("is_lost"), F.col("substitute_sold")
+    pairs = rows.groupBy(*S.PAIR).agg(F.count_if(lost).alias("lost_rows"), F.count_if(~lost).alias("other_rows"),
+                                      F.avg(F.when(lost, sold)).alias("lost_mean"), F.avg(F.when(~lost, sold)).alias("other_mean"))
+    return pairs.where("lost_rows > 0 and other_rows > 0").withColumn("shift", F.col("lost_mean") - F.col("other_mean"))
+
+
+SUBSTITUTE_SALES_SHIFT_SQL = """
+WITH r AS (SELECT *, GREATEST(sold_qty, 0) AS sold, sold_qty <= 0 AND stock_qty <= 0 AND received_qty = 0 AS lost FROM origin_daily),
+s AS (SELECT r.date, r.store_id, r.product_id, ANY_VALUE(r.lost) AS lost, SUM(o.sold) AS sub FROM r JOIN r AS o
+      ON r.date = o.date AND r.store_id = o.store_id AND r.inn = o.inn AND r.product_id <> o.product_id GROUP BY ALL),
+g AS (SELECT store_id, product_id, COUNT(*) FILTER (WHERE lost) AS lost_rows, COUNT(*) FILTER (WHERE NOT lost) AS other_rows,
+             AVG(sub) FILTER (WHERE lost) AS lost_mean, AVG(sub) FILTER (WHERE NOT lost) AS other_mean FROM s GROUP BY ALL)
+SELECT *, lost_mean - other_mean AS shift FROM g WHERE lost_rows > 0 AND other_rows > 0
+"""
+
+
+def promo_uplift_by_season_class(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units sold on promotion days against other days, per seasonality class and season of the enriched layer."""
+    rows = build_enriched(spark, base_dir).groupBy("season_class", season_of("month").alias("season")).agg(
+        F.count_if("is_promo").alias("promo_rows"), F.count_if(~F.col("is_promo")).alias("other_rows"),
+        F.avg(F.when(F.col("is_promo"), F.col("sold_qty"))).alias("promo_mean"), F.avg(F.when(~F.col("is_promo"), F.col("sold_qty"))).alias("other_mean"))
+    return rows.withColumn("uplift", F.col("promo_mean") / F.nullif(F.col("other_mean"), F.lit(0.0)) - 1)
+
+
+PROMO_UPLIFT_BY_SEASON_CLASS_SQL = f"""
+WITH e AS ({CLEAN_TRAINING_PANEL_SQL}),
+g AS (SELECT season_class, CASE WHEN month IN (12, 1, 2) THEN 'Зима' WHEN month <= 5 THEN 'Весна' WHEN month <= 8 THEN 'Лето' ELSE 'Осень' END AS season,
+        COUNT(*) FILTER (WHERE is_promo) AS promo_rows, COUNT(*) FILTER (WHERE NOT is_promo) AS other_rows,
+        AVG(sold_qty) FILTER (WHERE is_promo) AS promo_mean, AVG(sold_qty) FILTER (WHERE NOT is_promo) AS other_mean FROM e GROUP BY ALL)
+SELECT *, promo_mean / NULLIF(other_mean, 0) - 1 AS uplift FROM g
+"""

@@ -1,9 +1,9 @@
 """Model registry: saved forecast model bundles keyed by an increasing load_id.
 
-The registry is an append-only Parquet table: a save appends an entry (load_id, created_at,
-comment, artifact), a delete appends a tombstone for the id. Nothing is rewritten, so
-concurrent readers always see a consistent table. Ids are never reused: the next id follows
-the largest id ever written, tombstones included, so deleting the newest model leaves a gap.
+Each entry (load_id, created_at, comment, artifact) lies in a folder of its own. A save adds one; a delete notes the id among
+the deleted ones and removes the entry's folder and bundle, if this registry object wrote them. What other sessions wrote is
+only hidden: their readers may still be at it, and its files are theirs to remove. Ids are never reused: the next id follows
+the largest id ever written, deleted ones included, so deleting the newest model leaves a gap.
 Bundles saved by this library are Spark ML PipelineModels under `bundles/load_id=N`; their
 artifact holds the bundle path.
 """
@@ -23,7 +23,6 @@ REGISTRY_SCHEMA = T.StructType([
     T.StructField("load_id", T.LongType()), T.StructField("created_at", T.TimestampType()),
     T.StructField("comment", T.StringType()), T.StructField("artifact", T.BinaryType()),
 ])
-LOG_SCHEMA = T.StructType(REGISTRY_SCHEMA.fields + [T.StructField("deleted", T.BooleanType())])
 
 
 def latest_entry(entries: DataFrame) -> DataFrame:
@@ -39,33 +38,32 @@ class ModelRegistry:
         self.root = root.rstrip("/")
         self._made_here: set[str] = set()
 
-    @property
-    def log_path(self) -> str:
-        return f"{self.root}/entries"
+    def _stored(self) -> DataFrame:
+        """Entries on disk, whether deleted or not."""
+        path = f"{self.root}/entries"
+        return (self.spark.read.schema(REGISTRY_SCHEMA).parquet(path).select(*REGISTRY_SCHEMA.fieldNames()) if layer_exists(self.spark, path)
+                else self.spark.createDataFrame([], REGISTRY_SCHEMA))
 
-    def _log(self) -> DataFrame:
-        if not layer_exists(self.spark, self.log_path):
-            return self.spark.createDataFrame([], LOG_SCHEMA)
-        return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
+    def _deleted(self) -> DataFrame:
+        path = f"{self.root}/deleted"
+        return self.spark.read.parquet(path) if layer_exists(self.spark, path) else self.spark.createDataFrame([], "load_id long")
 
     def _append(self, rows: DataFrame) -> None:
-        rows.select(*[F.col(f.name).cast(f.dataType) for f in LOG_SCHEMA.fields]).coalesce(1) \
-            .write.mode("append").parquet(self.log_path)
+        rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in REGISTRY_SCHEMA.fields])
+        known = {r.load_id for r in self._stored().select("load_id").collect()}
+        rows.write.mode("append").partitionBy("load_id").parquet(f"{self.root}/entries")
+        self._made_here |= {f"{self.root}/entries/load_id={r.load_id}" for r in rows.select("load_id").collect() if r.load_id not in known}
 
     def entries(self) -> DataFrame:
         """Live entries: saved and not deleted."""
-        log = self._log()
-        gone = log.where(F.col("deleted")).select("load_id")
-        return log.where(~F.col("deleted")).join(gone, "load_id", "left_anti") \
-            .select(*[f.name for f in REGISTRY_SCHEMA.fields])
+        return self._stored().join(self._deleted(), "load_id", "left_anti").select(*REGISTRY_SCHEMA.fieldNames())
 
     def seed(self, existing: DataFrame) -> None:
         """Start the registry from stored entries (e.g. a registry table exported from another store)."""
-        self._append(existing.select(*[F.col(f.name).cast(f.dataType) for f in REGISTRY_SCHEMA.fields])
-                     .withColumn("deleted", F.lit(False)))
+        self._append(existing)
 
     def _next_id(self) -> int:
-        top = self._log().agg(F.max("load_id")).first()[0]
+        top = self._stored().select("load_id").union(self._deleted()).agg(F.max("load_id")).first()[0]
         return int(top or 0) + 1
 
     def save(self, model, comment: str | None = None) -> int:
@@ -75,8 +73,7 @@ class ModelRegistry:
         model.write().overwrite().save(path)
         self._made_here.add(path)
         row = self.spark.createDataFrame(
-            [(new_id, dt.datetime.now(dt.timezone.utc), comment, json.dumps({"bundle": path}).encode(), False)],
-            LOG_SCHEMA)
+            [(new_id, dt.datetime.now(dt.timezone.utc), comment, json.dumps({"bundle": path}).encode())], REGISTRY_SCHEMA)
         self._append(row)
         return new_id
 
@@ -111,11 +108,11 @@ class ModelRegistry:
         return load_id, PipelineModel.load(path)
 
     def delete(self, load_id: int) -> None:
-        """Remove an entry (a tombstone is appended) and the bundle if this registry object saved it."""
-        path = self.bundle_path(load_id)
-        self._append(self.spark.createDataFrame([(load_id, None, None, None, True)], LOG_SCHEMA))
-        if path and path in self._made_here:
-            jvm = self.spark.sparkContext._jvm
+        """Remove an entry; its bytes and its bundle go too if this registry object wrote them."""
+        written = {f"{self.root}/entries/load_id={load_id}", self.bundle_path(load_id)} & self._made_here
+        self.spark.createDataFrame([(load_id,)], "load_id long").coalesce(1).write.mode("append").parquet(f"{self.root}/deleted")
+        jvm = self.spark.sparkContext._jvm
+        for path in written:
             hpath = jvm.org.apache.hadoop.fs.Path(path)
             hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
-            self._made_here.discard(path)
+        self._made_here -= written

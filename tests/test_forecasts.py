@@ -67,3 +67,16 @@ def test_registry_ids_are_not_reused(spark, tmp_path):
     assert (first, second, third) == (1, 2, 3)
     assert reg.load()[0] == third
     assert reg.exists(first) and not reg.exists(second)
+
+
+def test_deleted_model_leaves_no_bytes(spark, tmp_path):
+    from shelfcast.sources.registry import REGISTRY_SCHEMA, ModelRegistry
+    root = tmp_path / "registry"
+    registry = ModelRegistry(spark, str(root))
+    registry.seed(spark.createDataFrame([(i, None, None, bytearray(b"model bytes %d" % i)) for i in (3, 4)], REGISTRY_SCHEMA))
+    registry.delete(3)
+    assert [r.load_id for r in registry.entries().collect()] == [4]
+    assert (root / "entries" / "load_id=4").exists() and not (root / "entries" / "load_id=3").exists()
+    other = ModelRegistry(spark, str(root))
+    other.delete(4)  # written by another object: hidden, but its files stay
+    assert other.entries().count() == 0 and (root / "entries" / "load_id=4").exists()

@@ -4,7 +4,9 @@ from shelfcast.plans import monitoring as P
 from tests.sqlcheck import assert_same
 
 CASES = [(P.forecast_error_by_store, P.FORECAST_ERROR_BY_STORE_SQL), (P.promo_uplift, P.PROMO_UPLIFT_SQL),
-         (P.stock_cover_days, P.STOCK_COVER_DAYS_SQL), (P.lost_units_by_category, P.LOST_UNITS_BY_CATEGORY_SQL)]
+         (P.stock_cover_days, P.STOCK_COVER_DAYS_SQL), (P.lost_units_by_category, P.LOST_UNITS_BY_CATEGORY_SQL),
+         (P.new_days_drift, P.NEW_DAYS_DRIFT_SQL), (P.substitute_sales_shift, P.SUBSTITUTE_SALES_SHIFT_SQL),
+         (P.promo_uplift_by_season_class, P.PROMO_UPLIFT_BY_SEASON_CLASS_SQL)]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
