@@ -163,12 +163,8 @@ def unseen_value_drops(history: DataFrame, new: DataFrame) -> DataFrame:
     for i, c in enumerate(ENCODED_COLUMNS):
         aggs.append(F.count_if(prefix & ~ok[i]).alias(f"d{i}"))
         prefix = prefix & ok[i]
-    counts = rows.agg(*aggs)
-    out = None
-    left = F.col("_n")
+    left, parts = "_n", []
     for i, c in enumerate(ENCODED_COLUMNS):
-        left = left - F.col(f"d{i}")
-        part = counts.select(F.lit(i).alias("_o"), F.lit(c).alias("column_name"), F.col(f"d{i}").alias("dropped"),
-                             left.alias("kept_after"))
-        out = part if out is None else out.unionByName(part)
-    return out.orderBy("_o").drop("_o")
+        left += f" - d{i}"
+        parts.append(f"'{c}', d{i}, {left}")
+    return rows.agg(*aggs).selectExpr(f"stack({len(parts)}, {', '.join(parts)}) AS (column_name, dropped, kept_after)")
