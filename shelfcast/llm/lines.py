@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.arrays import running
+
 MIN_WORDS = 5  # of lines that may differ in a word: it leaves at least four fifths of them
 
 
@@ -27,13 +29,12 @@ def variants(words: Column) -> Column:
     whole = F.aggregate(F.sequence(F.lit(1), n), F.lit(0).cast("long"), lambda a, i: a.bitwiseXOR(word(i, i)))
     # without the first word all others move up by one; then one word after the other moves back
     first = F.aggregate(F.sequence(F.lit(2), n), F.lit(0).cast("long"), lambda a, i: a.bitwiseXOR(word(i, i - 1)))
-    steps = F.aggregate(F.sequence(F.lit(1), n - 1), F.array(first), lambda out, i: F.array_append(
-        out, F.element_at(out, -1).bitwiseXOR(word(i, i)).bitwiseXOR(word(i + 1, i))))
+    moved = running(F.sequence(F.lit(1), n - 1), first, lambda rest, i: rest.bitwiseXOR(word(i, i)).bitwiseXOR(word(i + 1, i)))
 
     def without(rest: Column, i: Column) -> Column:
         return F.array(F.struct(F.xxhash64(rest, i).alias("key"), F.lit(0).alias("role")), F.struct(rest.alias("key"), F.lit(1).alias("role")))
 
-    return F.array_append(F.flatten(F.transform(steps, without)), F.struct(whole.alias("key"), F.lit(2).alias("role")))
+    return F.array_append(F.flatten(F.transform(F.array_prepend(moved, first), without)), F.struct(whole.alias("key"), F.lit(2).alias("role")))
 
 
 def one_edit_apart(a: Column, b: Column) -> Column:
@@ -95,8 +96,10 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     judged = lines.drop("halves").join(kinds.drop("halves").join(repeats, "line", "left"), "line")
     gone = judged.where(F.col("near").isNotNull() | (F.col("first") != place)).groupBy("doc_id", "text_key").agg(F.collect_set("place").alias("gone"))
     gone = gone.withColumnsRenamed({"doc_id": "gone_id", "text_key": "gone_key", "gone": "gone_places"})
-    joined = docs.join(gone, F.col("doc_id").eqNullSafe(F.col("gone_id")) & (text_key == F.col("gone_key")), "left").withColumn(
-        "gone_lines", F.when(F.col("gone_places").isNotNull(), F.split("text", "\n")))
+    # the columns of docs as one, so that none of their names can clash
+    doc = F.struct(*docs.columns).alias("doc")
+    joined = docs.select(doc).join(gone, F.col("doc.doc_id").eqNullSafe(F.col("gone_id")) & (F.xxhash64("doc.text") == F.col("gone_key")), "left").withColumn(
+        "gone_lines", F.when(F.col("gone_places").isNotNull(), F.split("doc.text", "\n")))
     kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size("gone_lines") - 1), "gone_places"), lambda i: F.get("gone_lines", i))
-    text = F.when(F.col("gone_places").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    return joined.select(*(text.alias(c) if c == "text" else F.col(c) for c in docs.columns), F.coalesce(F.size("gone_places"), F.lit(0)).alias("dropped_lines"))
+    text = F.when(F.col("gone_places").isNull(), F.col("doc.text")).otherwise(F.array_join(kept, "\n"))
+    return joined.select(*((text if c == "text" else F.col("doc")[c]).alias(c) for c in docs.columns), F.coalesce(F.size("gone_places"), F.lit(0)).alias("dropped_lines"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.arrays import running
+
 CONTEXT = 24  # characters before a match that are kept with it
 
 
@@ -17,18 +19,29 @@ def find_spans(text: Column, pattern: str, group: int = 0) -> Column:
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     steps = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("match"),
                          (F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found).alias("part"))
+    steps = F.filter(steps, lambda x: x["match"].isNotNull())
+    ends = running(F.transform(steps, lambda x: F.length(x["gap"]) + F.length(x["match"])), F.lit(0), lambda end, size: end + size)
+    spans = F.zip_with(steps, ends, lambda x, end: F.struct(
+        (end - F.length(x["match"])).alias("start"), end.alias("end"), x["match"].alias("match"), x["part"].alias("part"),
+        F.right(x["gap"], F.lit(CONTEXT)).alias("before")))
     kind = "array<struct<start:int,end:int,match:string,part:string,before:string>>"
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("spans"))
+    return F.when(F.regexp_like(text, F.lit(pattern)), spans).otherwise(F.array().cast(kind))
 
-    def step(done: Column, x: Column) -> Column:
-        begin = done["at"] + F.length(x["gap"])
-        end = begin + F.length(x["match"])
-        span = F.struct(begin.alias("start"), end.alias("end"), x["match"].alias("match"), x["part"].alias("part"),
-                        F.right(x["gap"], F.lit(CONTEXT)).alias("before"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    spans = F.aggregate(F.filter(steps, lambda x: x["match"].isNotNull()), start, step, lambda done: done["spans"])
-    return F.when(F.regexp_like(text, F.lit(pattern)), spans).otherwise(F.array().cast(kind))
+def overlapping(spans: Column, others: Column) -> Column:
+    """Array of (span, overlaps): each of spans by start, and whether one of others shares a character with it."""
+    own = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(1).alias("own"), s["end"].alias("end"), s.alias("span")))
+    rest = F.transform(others, lambda s: F.struct(s["start"].alias("start"), F.lit(0).alias("own"), s["end"].alias("end"), F.lit(None).alias("span")))
+
+    def marked(all_spans: Column) -> Column:
+        # an overlapping one starts no later and ends after the start, or it is the next one and starts before the end
+        ended = running(all_spans, F.lit(0), lambda end, s: F.when(s["own"] == 0, F.greatest(end, s["end"])).otherwise(end))
+        ahead = F.reverse(running(F.reverse(all_spans), F.lit((1 << 31) - 1), lambda start, s: F.when(s["own"] == 0, s["start"]).otherwise(start)))
+        steps = F.filter(F.arrays_zip(all_spans.alias("s"), ended.alias("ended"), ahead.alias("ahead")), lambda x: x["s"]["own"] == 1)
+        return F.transform(steps, lambda x: F.struct(x["s"]["span"].alias("span"), (
+            (x["ended"] > x["s"]["start"]) | (x["ahead"] < x["s"]["end"])).alias("overlaps")))
+
+    return F.transform(F.array(F.array_sort(F.concat(own, rest))), marked)[0]
 
 
 def listed(**kinds: Column) -> Column:

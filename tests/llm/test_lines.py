@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from shelfcast.llm.lines import without_repeated_lines
 
 
@@ -57,3 +59,11 @@ def test_odd_rows(table):
     assert got == sorted([(1, "", 1, "x"), (1, "", 1, "x"), (2, None, 0, "x"), (3, "", 0, "x"), (4, "\n\nshort one", 1, "x"),
                           (None, f"{line} six", 0, "x"), (5, line + " x" * 5000, 0, "x")], key=str)
     assert without_repeated_lines(table([])).count() == 0
+
+
+def test_line_of_very_many_words_and_clashing_names(spark):
+    line = " ".join(f"w{i}" for i in range(200_000))
+    rows = [(1, line, "a"), (2, line.replace("w5 ", "x5 "), "b"), (3, "other", "c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, gone_id string").withColumns({c: F.col("gone_id") for c in ("gone_key", "gone_places", "gone_lines")})
+    got = without_repeated_lines(docs).orderBy("doc_id").collect()
+    assert [(r.text, r.gone_id, r.gone_places, r.dropped_lines) for r in got] == [(line, "a", "a", 0), ("", "b", "b", 1), ("other", "c", "c", 0)]

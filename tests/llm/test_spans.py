@@ -3,8 +3,11 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from shelfcast.llm.credentials import find_credentials
 from shelfcast.llm.personal_data import find_personal_data
+from shelfcast.llm.spans import overlapping
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -89,3 +92,33 @@ def test_rare_sort_of_candidates_is_learned_from(table):
     rows += [(i, f"call phone {rng.randint(1, 9)} {number(3)} {number(3)} {number(4)} today") for i in range(530, 531)]
     got = {r.doc_id: len(r.spans) - len(r.base) for r in find_personal_data(table(rows)).collect()}
     assert got[530] == 1 and sum(got[i] for i in range(500)) == 0
+
+
+def test_a_text_is_judged_alike_in_every_table(table):
+    texts = ["call phone 1 212 555 0147 today", "write to jane (at) example (dot) com", "see you (at) home. then 12"]
+    crowd = [f"call phone 1 {200 + i} 555 {1000 + i} today" for i in range(60)] + [f"ask bob{i}@example.org" for i in range(60)]
+    crowd += [f"contact ann{i} (at) example (dot) org" for i in range(60)]
+    alone = {r.doc_id: [s.kind for s in r.spans] for r in find_personal_data(table(list(enumerate(texts)))).collect()}
+    among = {r.doc_id: [s.kind for s in r.spans] for r in find_personal_data(table(list(enumerate(texts + crowd)))).collect()}
+    assert alone == {0: ["number"], 1: ["written"], 2: []} == {i: among[i] for i in alone}
+    assert all(len(among[i]) == 1 for i in range(3, len(among)))
+
+
+def test_a_text_of_very_many_matches(table):
+    text = "1.2.3.4 é 212 555 0147 " * 100_000
+    found = find_personal_data(table([(1, text)])).select(F.size("base").alias("n"), F.element_at("base", -1).alias("last")).first()
+    assert found.n == 100_000 and found.last.start == len(text) - 23
+
+
+def test_overlaps_match_a_plain_check(spark):
+    rng = random.Random(6)
+
+    def cuts():
+        places = sorted(rng.sample(range(60), 2 * rng.randint(0, 8)))
+        return list(zip(places[::2], places[1::2]))
+
+    rows = [(i, cuts(), sorted(cuts() + cuts())) for i in range(200)]
+    kind = "array<struct<start:int,end:int>>"
+    frame = spark.createDataFrame(rows, f"i int, a {kind}, b {kind}")
+    for r, (_, a, b) in zip(frame.select("i", overlapping(F.col("a"), F.col("b")).alias("o")).orderBy("i").collect(), rows):
+        assert [(tuple(x.span), x.overlaps) for x in r.o] == [(s, any(s[0] < e and f < s[1] for f, e in b)) for s in a]
