@@ -95,11 +95,10 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
 
     judged = lines.drop("halves").join(kinds.drop("halves").join(repeats, "line", "left"), "line")
     gone = judged.where(F.col("near").isNotNull() | (F.col("first") != place)).groupBy("doc_id", "text_key").agg(F.collect_set("place").alias("gone"))
-    gone = gone.withColumnsRenamed({"doc_id": "gone_id", "text_key": "gone_key", "gone": "gone_places"})
-    # the columns of docs as one, so that none of their names can clash
-    doc = F.struct(*docs.columns).alias("doc")
-    joined = docs.select(doc).join(gone, F.col("doc.doc_id").eqNullSafe(F.col("gone_id")) & (F.xxhash64("doc.text") == F.col("gone_key")), "left").withColumn(
-        "gone_lines", F.when(F.col("gone_places").isNotNull(), F.split("doc.text", "\n")))
-    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size("gone_lines") - 1), "gone_places"), lambda i: F.get("gone_lines", i))
-    text = F.when(F.col("gone_places").isNull(), F.col("doc.text")).otherwise(F.array_join(kept, "\n"))
-    return joined.select(*((text if c == "text" else F.col("doc")[c]).alias(c) for c in docs.columns), F.coalesce(F.size("gone_places"), F.lit(0)).alias("dropped_lines"))
+    its_id, its_key, places, split = (name + "_" * max(map(len, docs.columns)) for name in ("id", "key", "places", "lines"))  # longer than any name in docs
+    gone = gone.withColumnsRenamed({"doc_id": its_id, "text_key": its_key, "gone": places})
+    joined = docs.join(gone, F.col("doc_id").eqNullSafe(F.col(its_id)) & (text_key == F.col(its_key)), "left").withColumn(
+        split, F.when(F.col(places).isNotNull(), F.split("text", "\n")))
+    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(split) - 1), places), lambda i: F.get(split, i))
+    text = F.when(F.col(places).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    return joined.select(*(text.alias(c) if c == "text" else F.col(c) for c in docs.columns), F.coalesce(F.size(places), F.lit(0)).alias("dropped_lines"))
