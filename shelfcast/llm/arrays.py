@@ -19,12 +19,13 @@ def running(items: Column, start: Column, step: Callable[[Column, Column], Colum
     def states(xs: Column) -> Column:
         n = F.size(xs)
 
-        def block(done: Column, first: Column) -> Column:
-            last = F.element_at(F.element_at(done, -1), -1)
-            return F.concat(done, F.array(F.aggregate(F.sequence(first, F.least(first + BLOCK - 1, n)), F.array(last), lambda out, i: F.concat(
-                out, F.array(step(F.element_at(out, -1), F.element_at(xs, i)))))))
-
-        blocks = F.aggregate(F.sequence(F.lit(1), n, F.lit(BLOCK)), F.array(F.array(start)), block)
-        return F.when(n > 0, F.flatten(F.transform(blocks, lambda b: F.slice(b, 2, BLOCK)))).otherwise(F.slice(F.array(start), 1, 0))
+        def block(last: Column, first: Column) -> Column:
+            return F.aggregate(F.sequence(first, F.least(first + BLOCK - 1, n)), F.array(last), lambda out, i: F.concat(
+                out, F.array(step(F.element_at(out, -1), F.element_at(xs, i)))))
+
+        blocks = F.aggregate(F.sequence(F.lit(1), n, F.lit(BLOCK)), F.array(F.array(start)), lambda done, first: F.concat(
+            done, F.array(block(F.element_at(F.element_at(done, -1), -1), first))))
+        return (F.when(n == 0, F.slice(F.array(start), 1, 0)).when(n <= BLOCK, F.slice(block(start, F.lit(1)), 2, BLOCK))
+                .otherwise(F.flatten(F.transform(blocks, lambda b: F.slice(b, 2, BLOCK)))))
 
     return F.transform(F.array(items), states)[0]  # as a lambda's variable the array is computed once, not for each block
