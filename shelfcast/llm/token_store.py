@@ -13,43 +13,55 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import bounded, coded
+from shelfcast.llm.batches import bounded
 
 BITS = 16  # of a token id
 END = 0  # the id after each document
-CACHED = 500_000  # chunks of text after which a task drops the ids of older ones
+CACHED = 1_000_000  # chunks of text after which a task keeps only those of the last batch
+SPACE = r"[\s\v\x{85}\p{Z}]"
 
 
 class Encoder:
-    """Token ids of texts by a tokenizer file, kept for the chunks of text seen last."""
+    """Token ids of texts by a byte-level tokenizer file, kept for the chunks of text seen last."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.known = pa.array([], pa.string())
+        self.ids, self.starts = np.zeros(0, np.uint16), np.zeros(1, np.int64)
         special = (re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())
-        self.uncut = "|".join([r"[\s\v\x{85}\p{Z}] [\s\v\x{85}\p{Z}]", r"\x00", *special])
-
-    def chunks(self, chunks: list[str]) -> list[bytes]:
-        """The ids of each chunk as 16-bit integers."""
+        self.uncut = "|".join([rf"{SPACE}[ \n]({SPACE}|$)", r"\x00", *special])
+        vocabulary = self.tokenizer.get_vocab()
+        self.bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)  # of each token; a byte is one character of its name
+        self.bytes[list(vocabulary.values())] = [len(name) for name in vocabulary]
+
+    def chunks(self, chunks: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of many chunks in a row, and where those of each of the given distinct chunks start and end."""
+        place = pc.index_in(chunks, value_set=self.known)
+        missing = np.flatnonzero(place.is_null().to_numpy(zero_copy_only=False))
+        place = place.fill_null(0).to_numpy().copy()
+        if len(missing):
+            new = chunks.take(pa.array(missing))
+            # a tokenizer always parts text where white space follows something else, so such chunks are encoded as one text
+            joins = pc.match_substring_regex(new, r"(?s)^[ \n].*[^\s\v\x{85}\p{Z}]$").to_numpy(zero_copy_only=False)
+            missing, joined = np.r_[missing[joins], missing[~joins]], int(joins.sum())
+            new = chunks.take(pa.array(missing))
+            text = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, joined], pa.int32()), new[:joined]), "")[0].as_py()
+            found = self.tokenizer.encode_batch_fast([[text, *new[joined:].to_pylist()]], is_pretokenized=True, add_special_tokens=False)[0]
+            found = np.array(found.ids, np.uint16)
+            ends = np.searchsorted(np.cumsum(self.bytes[found]), np.cumsum(pc.binary_length(new).to_numpy()), side="right")
+            place[missing] = len(self.known) + np.arange(len(missing))
+            self.known, self.ids, self.starts = pa.concat_arrays([self.known, new]), np.r_[self.ids, found], np.r_[self.starts, self.starts[-1] + ends]
+        ids, starts, ends = self.ids, self.starts[place], self.starts[place + 1]
         if len(self.known) > CACHED:
-            self.known, self.older = {}, self.known
-        known, older = self.known, self.older
-        if again := [c for c in chunks if c not in known]:
-            known.update((c, older[c]) for c in again if c in older)
-        if new := [c for c in again if c not in known]:
-            # one call for all of them; a zero byte, which no chunk holds, parts them
-            found = self.tokenizer.encode_batch_fast([[x for c in new for x in (c, "\0")]], is_pretokenized=True, add_special_tokens=False)[0]
-            flat = np.array(found.ids, np.uint16)
-            ends = (2 * np.flatnonzero(flat == flat[-1])).tolist()
-            flat = flat.tobytes()
-            known.update((c, flat[a:b]) for c, a, b in zip(new, [0, *(end + 2 for end in ends)], ends))
-        return [known[c] for c in chunks]
-
-    def texts(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, np.uint16).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            sizes = ends - starts
+            self.known, self.starts = chunks, np.r_[0, np.cumsum(sizes)]
+            self.ids = ids[np.repeat(starts - self.starts[:-1], sizes) + np.arange(sizes.sum())]
+        return ids, starts, ends
+
+    def texts(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint16) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 encoder = functools.lru_cache(2)(Encoder)
@@ -58,27 +70,33 @@ encoder = functools.lru_cache(2)(Encoder)
 def encode_texts(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in a row, END after each, and the number of ids of each text.
 
-    Byte-level tokenizers never join what a space parts from the text before it. So texts are cut there and each
-    distinct chunk is encoded once. A text with a space between other white space, where this doesn't hold, or with a
-    special token is encoded as a whole.
+    Byte-level tokenizers never join what a space or line end parts from the text before it. So texts are cut there and
+    each distinct chunk is encoded once. A text where this doesn't hold, as a space or line end stands within or last in
+    other white space, or with a special token is encoded as a whole.
     """
     tokenizer = encoder(path)
     texts = pc.fill_null(texts, "")
     uncut = pc.match_substring_regex(texts, tokenizer.uncut)
-    codes, rows, chunks = coded(pc.split_pattern(pc.replace_substring(pc.if_else(uncut, "", texts), " ", "\0 "), "\0"))
-    found = tokenizer.chunks(chunks)
+    marked = pc.replace_substring(pc.replace_substring(pc.if_else(uncut, "", texts), " ", "\0 "), "\n", "\0\n")
+    lists = pc.split_pattern(marked, "\0")
+    chunks = lists.flatten().dictionary_encode()
+    codes, rows = chunks.indices.to_numpy(), np.repeat(np.arange(len(texts)), pc.list_value_length(lists).to_numpy())
+    flat, starts, ends = tokenizer.chunks(chunks.dictionary)
     if len(odd := np.flatnonzero(uncut.to_numpy(zero_copy_only=False))):
-        codes, rows = np.r_[codes, len(chunks) + np.arange(len(odd))], np.r_[rows, odd]
-        found += tokenizer.texts(texts.take(pa.array(odd)).to_pylist())
+        whole = tokenizer.texts(texts.take(pa.array(odd)).to_pylist())
+        bounds = len(flat) + np.cumsum([0, *map(len, whole)])
+        codes, rows = np.r_[codes, len(starts) + np.arange(len(odd))], np.r_[rows, odd]
+        flat, starts, ends = np.concatenate([flat, *whole]), np.r_[starts, bounds[:-1]], np.r_[ends, bounds[1:]]
         codes, rows = codes[order := np.argsort(rows, kind="stable")], rows[order]
-    sizes = np.fromiter(map(len, found), np.int64, len(found)) // 2
-    flat, starts = np.frombuffer(b"".join(found), np.uint16), np.r_[0, np.cumsum(sizes)]
-    lengths = sizes[codes]
+    lengths = (ends - starts)[codes]
     place = np.arange(lengths.sum())
-    tokens = flat[np.repeat(starts[codes] - np.r_[0, np.cumsum(lengths)][:-1], lengths) + place]
-    out = np.full(len(tokens) + len(texts), END, np.uint16)
-    out[place + np.repeat(rows, lengths)] = tokens
-    return out, np.bincount(rows, lengths, len(texts)).astype(np.int64) + 1
+    tokens = flat[np.repeat(starts[codes] - np.cumsum(lengths) + lengths, lengths) + place]
+    counts = np.bincount(rows, lengths, len(texts)).astype(np.int64) + 1
+    last = np.zeros(len(tokens) + len(texts), bool)
+    last[np.cumsum(counts) - 1] = True
+    out = np.full(len(last), END, np.uint16)
+    out[~last] = tokens
+    return out, counts
 
 
 class WaveletMatrix:
@@ -91,17 +109,21 @@ class WaveletMatrix:
     def __init__(self, n: int, planes: np.ndarray):
         self.n, self.planes = n, planes.reshape(BITS, -1)
         self.words = self.planes.view("<u8")
-        self.ranks = np.concatenate([np.zeros((BITS, 1), np.int64), np.cumsum(np.bitwise_count(self.words), axis=1, dtype=np.int64)], axis=1)
-        self.zeros = n - self.ranks[:, -1]
+        self.zeros = n - np.bitwise_count(self.words).sum(axis=1, dtype=np.int64)
+
+    @functools.cached_property
+    def ranks(self) -> np.ndarray:
+        """The number of ones before each word of each plane."""
+        return np.concatenate([np.zeros((BITS, 1), np.int64), np.cumsum(np.bitwise_count(self.words), axis=1, dtype=np.int64)], axis=1)
 
     @classmethod
     def of(cls, ids: np.ndarray) -> "WaveletMatrix":
         planes = np.zeros((BITS, -(-max(len(ids), 1) // 64) * 8), np.uint8)
         for plane, bit in enumerate(range(BITS - 1, -1, -1)):
-            ones = (ids >> bit & 1).astype(bool)
+            ones = (ids & np.uint16(1 << bit)).astype(bool)
             packed = np.packbits(ones, bitorder="little")
             planes[plane, :len(packed)] = packed
-            ids = np.concatenate([ids[~ones], ids[ones]])
+            ids = np.concatenate([np.compress(~ones, ids), np.compress(ones, ids)])
         return cls(len(ids), planes)
 
     def ones_before(self, plane: int, i: int) -> int:
@@ -133,18 +155,27 @@ class WaveletMatrix:
         a, b = self.span(value, 0, self.n)
         places = np.arange(a, b)
         for plane in range(BITS - 1, -1, -1):
-            bits = np.unpackbits(self.planes[plane], count=self.n, bitorder="little").astype(bool)
             one = value >> BITS - 1 - plane & 1
-            places = np.flatnonzero(bits)[places - self.zeros[plane]] if one else np.flatnonzero(~bits)[places]
+            places = self.select(plane, one, places - self.zeros[plane] if one else places)
         return places.tolist()
 
+    def select(self, plane: int, bit: int, numbers: np.ndarray) -> np.ndarray:
+        """Where the bits of that value with these numbers, counted from 0, stand in a plane; only their words are unpacked."""
+        before = self.ranks[plane] if bit else 64 * np.arange(self.ranks.shape[1]) - self.ranks[plane]
+        word = np.searchsorted(before, numbers, side="right") - 1
+        bits = np.unpackbits(self.words[plane, word].view(np.uint8), bitorder="little").reshape(-1, 64) == bit
+        return 64 * word + (np.cumsum(bits, axis=1, dtype=np.uint8) > (numbers - before[word])[:, None]).argmax(axis=1)
+
     def decode(self) -> np.ndarray:
         """The whole sequence."""
         ids = np.zeros(self.n, np.uint16)
         for plane in range(BITS - 1, -1, -1):
             ones = np.unpackbits(self.planes[plane], count=self.n, bitorder="little").astype(bool)
             above, zeros = np.empty_like(ids), self.zeros[plane]
-            above[~ones], above[ones] = ids[:zeros], ids[zeros:]
+            if zeros:
+                np.place(above, ~ones, ids[:zeros])
+            if zeros < self.n:
+                np.place(above, ones, ids[zeros:])
             ids = above | ones.astype(np.uint16) << (BITS - 1 - plane)
         return ids
 
@@ -187,6 +218,23 @@ def token_checksums(spark: SparkSession, path: str) -> DataFrame:
         "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
+def find_token(spark: SparkSession, path: str, token: int) -> DataFrame:
+    """doc_id and place (from 0, within the document) of every occurrence of a token in a folder of write_tokens.
+
+    Looked up in the stored bit planes: a block without the token is left after its ranks, and none is decoded.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                ends = np.cumsum(batch["n_tokens"][i].values.to_numpy())
+                places = np.array(WaveletMatrix(int(ends[-1]), np.frombuffer(batch["planes"][i].as_buffer(), np.uint8)).locate(token), np.int64)
+                doc = np.searchsorted(ends, places, side="right")
+                yield pa.record_batch({"doc_id": batch["doc_ids"][i].values.take(pa.array(doc)), "place": places - np.r_[0, ends][doc]})
+
+    blocks = spark.read.parquet(path).select("doc_ids", "n_tokens", "planes")
+    return blocks.mapInArrow(run, f"doc_id {blocks.schema['doc_ids'].dataType.elementType.simpleString()}, place long")
+
+
 def _numbered(blocks: DataFrame) -> DataFrame:
     """With start, the ids before each block: sums over a shard's blocks, and over one row for each shard."""
     size = F.aggregate("n_tokens", F.lit(0).cast("long"), lambda a, x: a + x)
