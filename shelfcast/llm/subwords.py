@@ -16,6 +16,7 @@ from shelfcast.llm.contamination import running_sums, window_hashes
 
 SMOOTHING = 0.5  # exponent of the piece probabilities; nearer to 0 the samples vary more
 CELL = 64  # characters after which a longer word is cut
+SPREAD = np.uint64(0x9E3779B97F4A7C15)  # makes the first bits of a hash depend on all of them
 BATCH = 1 << 20  # bytes of text segmented at once; a lattice takes some hundred bytes a character
 
 
@@ -34,19 +35,24 @@ class Vocabulary:
         pieces = {model.id_to_piece(i).replace("▁", " "): i for i in ids}
         pieces = {p: i for p, i in pieces.items() if " " not in p[1:]}  # a piece begins a word or lies within one
         self.longest = max(map(len, pieces))
-        hashes = np.array([window_hashes(np.frombuffer(p.encode("utf-32-le"), "<u4").astype(np.uint64) + np.uint64(1), len(p))[0] for p in pieces])
+        hashes = np.array([window_hashes(np.frombuffer(p.encode("utf-32-le"), "<u4").astype(np.uint64) + np.uint64(1), len(p))[0] for p in pieces]) * SPREAD
         order = np.argsort(hashes)
         self.hashes, self.ids = hashes[order], np.array(list(pieces.values()))[order]
         self.weights = (1 / (self.ids - min(pieces.values()) + 3.0)) ** smoothing
         self.fallback = (1 / (10.0 * size)) ** smoothing
-        self.maybe = np.zeros(1 << 20, bool)
-        self.maybe[self.hashes >> np.uint64(44)] = True
+        buckets = np.searchsorted(self.hashes >> np.uint64(44), np.arange((1 << 20) + 1, dtype=np.uint64))  # by the first 20 bits
+        self.first, self.deepest = np.where(np.diff(buckets), buckets[:-1], -1).astype(np.int32), int(np.diff(buckets).max())
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the hashes are pieces, and the pieces' places in the arrays of this class."""
-        at = np.flatnonzero(self.maybe[hashes >> np.uint64(44)])
-        place = np.minimum(np.searchsorted(self.hashes, hashes[at]), len(self.hashes) - 1)
-        hit = self.hashes[place] == hashes[at]
+        hashes = hashes * SPREAD
+        place = self.first[hashes >> np.uint64(44)]
+        at = np.flatnonzero(place >= 0)
+        place, hashes = place[at], hashes[at]
+        for _ in range(self.deepest - 1):  # on to the next of the bucket, if this one is smaller
+            place += self.hashes[place] < hashes
+            np.minimum(place, len(self.hashes) - 1, out=place)
+        hit = self.hashes[place] == hashes
         return at[hit], place[hit]
 
 
@@ -56,12 +62,12 @@ def vocabulary(path: str, smoothing: float) -> Vocabulary:
 
 
 class Lattice:
-    """All segmentations of some distinct words. Row p of chance has the probability of each piece length at character p."""
+    """All segmentations of some distinct words, each with the space or line end before it. Row p of chance has the probability of each piece length at character p."""
 
     def __init__(self, words: list[str], pieces: Vocabulary):
-        text = np.frombuffer((" " + " ".join(words)).encode("utf-32-le"), "<u4")
+        text = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
         self.text, n = text, len(text)
-        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
         self.cells = -(-sizes // CELL)  # of each word
         self.first_cell = np.cumsum(self.cells) - self.cells
         inside = np.arange(self.cells.sum()) - np.repeat(self.first_cell, self.cells)
@@ -69,14 +75,17 @@ class Lattice:
         self.end = np.r_[self.start[1:], n]
         left = np.repeat(self.end, self.end - self.start) - np.arange(n)
         longest = min(pieces.longest, CELL)
-        weight, self.piece = np.zeros((n, longest)), np.full((n, longest), -1, np.int32)
+        found = []
         sums, inverses = running_sums(text.astype(np.uint64) + np.uint64(1))
         fits = np.arange(n)
         for length in range(1, longest + 1):
             fits = fits[left[fits] >= length]
             hit, place = pieces.find((sums[fits + length] - sums[fits]) * inverses[fits])
-            at = fits[hit]
-            weight[at, length - 1], self.piece[at, length - 1] = pieces.weights[place], pieces.ids[place]
+            found.append((fits[hit], place))
+        longest = max((length for length, (at, _) in enumerate(found, 1) if len(at)), default=1)  # of the pieces in these words
+        weight, self.piece = np.zeros((n, longest)), np.full((n, longest), -1, np.int32)
+        for column, (at, place) in enumerate(found[:longest]):
+            weight[at, column], self.piece[at, column] = pieces.weights[place], pieces.ids[place]
         alone = self.piece[:, 0] < 0
         weight[alone, 0] = pieces.fallback  # the character's bytes
         rest = np.ones(n + longest + 1)  # summed weight of all segmentations from a character to its cell's end
@@ -84,13 +93,14 @@ class Lattice:
         bounds = np.searchsorted(left[order], np.arange(1, left.max() + 2))
         for distance, (a, b) in enumerate(zip(bounds, bounds[1:]), 1):
             at, most = order[a:b], min(distance, longest)
-            after = rest[at[:, None] + np.arange(1, most + 1)]
+            ways = np.lib.stride_tricks.sliding_window_view(rest, most)[at + 1]
             if distance <= longest:
-                after[:, distance - 1] = 1
-            weight[at, :most] *= after
-            rest[at] = weight[at, :most].sum(1)
-        weight /= rest[:n, None]
-        self.chance = weight
+                ways[:, distance - 1] = 1
+            ways *= weight[at, :most]
+            rest[at] = total = np.einsum("ij->i", ways)
+            ways /= total[:, None]
+            weight[at, :most] = ways
+        self.chance, self.up_to = weight, np.cumsum(weight, axis=1)
 
     def walk(self, at: np.ndarray, end: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, ...]:
         """Sample a way from each character at to the end of its cell: (index into at, character, length - 1), in order."""
@@ -100,8 +110,7 @@ class Lattice:
             if not len(left):
                 break
             here = at[left]
-            sums = np.cumsum(self.chance[here], axis=1)
-            length = np.minimum((sums <= (uniform(seeds[left], step) * sums[:, -1])[:, None]).sum(1), sums.shape[1] - 1)
+            length = chosen(self.up_to[here], uniform(seeds[left], step))
             out.append((left, here, length))
             at = at.copy() if step == 0 else at
             at[left] += length + 1
@@ -110,6 +119,15 @@ class Lattice:
         return index[order], here[order], length[order]
 
 
+def chosen(sums: np.ndarray, u: np.ndarray) -> np.ndarray:
+    """The column of each row that u falls to, in shares of the row's running sums."""
+    least = u * sums[:, -1]
+    column = np.zeros(len(u), np.int64)
+    for place in range(sums.shape[1] - 1):
+        column += sums[:, place] <= least
+    return column
+
+
 def uniform(seeds: np.ndarray, salt: int) -> np.ndarray:
     """Numbers between 0 and 1 from seeds, by the finishing steps of SplitMix64."""
     x = seeds + np.uint64((salt + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
@@ -139,6 +157,14 @@ def sample_segmentations(texts: pa.Array, seeds: np.ndarray, k: int, pieces: Voc
     rows = np.repeat(np.arange(n), pc.list_value_length(words).to_numpy(zero_copy_only=False))
     filled = pc.not_equal(texts, "").to_numpy(zero_copy_only=False)
     codes, rows = coded.indices.to_numpy()[filled[rows]], rows[filled[rows]]
+    lines = pc.split_pattern(coded.dictionary, "\n")  # a line end begins a word as a space does
+    count = pc.list_value_length(lines).to_numpy()
+    first = np.cumsum(count) - count
+    before = np.full(count.sum(), "\n", object)
+    before[first] = " "
+    coded = pc.binary_join_element_wise(pa.array(before, pa.string()), lines.flatten(), "").dictionary_encode()
+    first, count = first[codes], count[codes]
+    rows, codes = np.repeat(rows, count), coded.indices.to_numpy()[np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())]
     lattice = Lattice(coded.dictionary.to_numpy(zero_copy_only=False).tolist(), pieces)
     count = lattice.cells[codes]
     rows, cell = np.repeat(rows, count), np.repeat(lattice.first_cell[codes] - np.cumsum(count) + count, count) + np.arange(count.sum())
@@ -155,12 +181,13 @@ def sample_segmentations(texts: pa.Array, seeds: np.ndarray, k: int, pieces: Voc
         row = rows[where]
         with np.errstate(divide="ignore"):
             chance = lattice.chance[here, length]
-            total = np.cumsum(np.log(chance))
+            logs = np.log(chance)
+            total = np.cumsum(logs)
             starts = np.flatnonzero(np.r_[True, row[1:] != row[:-1]]) if len(row) else np.zeros(0, np.int64)
             first = np.repeat(starts, np.diff(np.r_[starts, len(row)]))
-            prefix = total - np.log(chance) - (total[first] - np.log(chance[first])) if len(row) else total
+            prefix = total - logs - (total[first] - logs[first]) if len(row) else total
             log_probability = np.zeros(n)
-            log_probability[row[starts]] = np.add.reduceat(np.log(chance), starts) if len(row) else []
+            log_probability[row[starts]] = np.add.reduceat(logs, starts) if len(row) else []
             mass = np.where(fresh, prefix + np.log(np.maximum(1 - chance, 0)), -np.inf)
         mass[fresh & (1 - chance < 1e-12)] = -np.inf
         draws = uniform(seeds[row] + np.arange(len(row)).astype(np.uint64) - first.astype(np.uint64), (2 << 20) + rank)
@@ -188,7 +215,7 @@ def sample_segmentations(texts: pa.Array, seeds: np.ndarray, k: int, pieces: Voc
             # another length at the step where the way turns off
             chance = np.where(way["turned"][at, None] >> np.arange(lattice.chance.shape[1]) & 1, 0, lattice.chance[way["here"][at]])
             sums = np.cumsum(chance, axis=1)
-            new = np.minimum((sums <= (uniform(seeds[own], (3 << 20) + rank) * sums[:, -1])[:, None]).sum(1), chance.shape[1] - 1)
+            new = chosen(sums, uniform(seeds[own], (3 << 20) + rank))
             left = sums[:, -1] - chance[np.arange(len(own)), new]
             way["turned"][at] |= 1 << new
             with np.errstate(divide="ignore"):
@@ -208,7 +235,7 @@ def sample_segmentations(texts: pa.Array, seeds: np.ndarray, k: int, pieces: Voc
             index, here, length = lattice.walk(begin, lattice.end[cell[later]], cell_seeds[later] + np.uint64((rank + 1) << 40))
             kept.append((later[index], here, length, np.ones(len(index), bool)))
         where, here, length, fresh = (np.concatenate(x) for x in zip(*kept)) if kept else (where[:0], here[:0], length[:0], fresh[:0])
-        order = np.lexsort((here, where))
+        order = np.argsort(where << 32 | here, kind="stable")
         where, here, length, fresh = where[order], here[order], length[order], fresh[order]
 
 
@@ -230,7 +257,7 @@ def encode_samples(docs: DataFrame, model_path: str, samples: int = 2, smoothing
     Drawn without replacement and in order of their perturbed log-probability; log_inclusion is the logarithm of the
     probability with which a segmentation gets into such a sample, for weighting. The draws depend on seed and doc_id alone. A text with fewer
     segmentations gets fewer rows; a null or empty text gets one without ids. Repeated rows repeat. Pieces never reach
-    over the start of a word, nor over every 64th character of a longer one.
+    over the start of a word or line, nor over every 64th character of a longer one.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = vocabulary(model_path, smoothing)
