@@ -57,8 +57,11 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 
 
 def stream_forecast_upsert(spark: SparkSession, folder: str, table: str, checkpoint: str,
-                           glob: str | None = None, files_per_batch: int | None = 1) -> DataFrame:
-    """Keep the forecast layer up to date from forecast loads landing as files; returns the final layer."""
+                           glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Keep the forecast layer up to date from forecast loads landing as files; returns the final layer.
+
+    A batch takes all files that have landed, as each batch rewrites the months it touches.
+    """
     def handler(batch: DataFrame, epoch: int) -> None:
         L.upsert_layer(batch.sparkSession, batch.select(*FORECAST_LAYER_SCHEMA.fieldNames()), table,
                        FORECAST_LAYER_SCHEMA, order_cols=FORECAST_ORDER)
@@ -67,7 +70,7 @@ def stream_forecast_upsert(spark: SparkSession, folder: str, table: str, checkpo
 
 
 def stream_weather_payloads(spark: SparkSession, folder: str, table: str, checkpoint: str,
-                            glob: str | None = None, files_per_batch: int | None = 1) -> DataFrame:
+                            glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Keep the hourly weather table up to date from weather answers landing as files; returns the final table.
 
     An hour takes its values from the answer with the latest fetched_at (then larger fetch_id),

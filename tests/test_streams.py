@@ -108,3 +108,12 @@ def test_table_stored_as_a_folder(spark, small_dir, tmp_path, job, table, order,
             os.symlink(os.path.join(small_dir, name), tmp_path / name)
     _split(os.path.join(small_dir, f"{table}.parquet"), str(tmp_path / f"{table}.parquet"), 3, order)
     assert_same(job(spark, str(tmp_path)), small_dir, sql)
+
+
+def test_landed_files_are_merged_at_once(spark, small_dir, tmp_path, monkeypatch):
+    """Each merge rewrites the months it touches, so one for every file would write the layer as often as there are files."""
+    landing, merges, real = str(tmp_path / "landing"), [], ST.L.upsert_layer
+    spark.read.parquet(f"{small_dir}/forecast_log.parquet").repartition(4).write.parquet(landing)
+    monkeypatch.setattr(ST.L, "upsert_layer", lambda *a, **k: merges.append(a) or real(*a, **k))
+    assert ST.stream_forecast_upsert(spark, landing, str(tmp_path / "t"), str(tmp_path / "c")).count() > 0
+    assert len(merges) == 1
