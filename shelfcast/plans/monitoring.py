@@ -12,7 +12,7 @@ from shelfcast.operators.drift import largest_distance
 from shelfcast.plans.assortment import LAST_30_DATES_SLICE_SQL, last_30_dates_slice
 from shelfcast.plans.enriched import CLEAN_TRAINING_PANEL_SQL, build_enriched
 from shelfcast.plans.feed import INGEST_SALES_FILE_SQL, new_feed_rows
-from shelfcast.sources.tables import read_table
+from shelfcast.sources.tables import read_panel, read_table
 
 
 def forecast_error_by_store(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -142,7 +142,7 @@ def delivery_lag_by_store(spark: SparkSession, base_dir: str, accuracy: int = 10
     store holding a large share of all matches is combined map-side, not gathered into one task.
     """
     from shelfcast.operators.recovery import delivery_matches
-    matches = delivery_matches(read_table(spark, base_dir, "origin_daily"))
+    matches = delivery_matches(read_panel(spark, base_dir))
     return matches.groupBy("store_id").agg(
         F.count(F.lit(1)).alias("matches"), F.sum("units").cast("bigint").alias("units"),
         F.avg("lag_days").alias("mean_lag_days"),

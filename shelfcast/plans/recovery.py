@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 from shelfcast import schema as S
 from shelfcast.functions import clip0, is_lost
 from shelfcast.operators import recovery as R
-from shelfcast.sources.tables import read_table
+from shelfcast.sources.tables import read_panel
 
 
 def _panel(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "origin_daily")
+    return read_panel(spark, base_dir)
 
 
 def _panel_by_pair(spark: SparkSession, base_dir: str) -> DataFrame:
     """The panel shuffled once by pair; jobs that read it in several branches reuse this one exchange."""
     cols = [*S.KEY, "sold_qty", "stock_qty", "received_qty", "ordered_qty"]
-    return _panel(spark, base_dir).select(*cols).repartition(*S.PAIR)
+    return read_panel(spark, base_dir, always=True).select(*cols)
 
 
 def delivery_lag_matching(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -46,3 +46,11 @@ def test_command_line_runs_a_job(spark, small_dir, tmp_path):
     out = str(tmp_path / "totals")
     assert main(["pair_sales_totals", small_dir, out]) == 0
     assert spark.read.parquet(out).count() == find_job("pair_sales_totals")(spark, small_dir).count()
+
+
+def test_large_panel_is_dealt_into_parts_of_one_size(spark, small_dir):
+    from shelfcast.sources.tables import read_panel, read_table
+    panel = read_table(spark, small_dir, "origin_daily")
+    dealt = read_panel(spark, small_dir, part_rows=panel.count() // 20)
+    assert dealt.rdd.getNumPartitions() >= 20
+    assert dealt.exceptAll(panel).count() == panel.exceptAll(dealt).count() == 0
