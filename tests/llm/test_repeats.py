@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
+from shelfcast.llm import repeats
 from shelfcast.llm.repeats import anchored, remove_repeats, single_passages
 
 
@@ -51,3 +52,16 @@ def test_common_anchor_is_split_by_passage():
         passages.setdefault(key, set()).add(texts[r][at:at + 50])
     assert len(row) == 200 * 51 and set(count) == {1}
     assert all(len(p) == 1 for p in passages.values()) and len(passages) == len(set.union(*passages.values()))
+
+
+def test_text_is_sorted_only_where_documents_differ(table, monkeypatch):
+    """Equal documents are settled by their anchors: what is stored for them has no run whose text must be sent."""
+    rng, kept = random.Random(5), []
+    store = repeats.stored
+    monkeypatch.setattr(repeats, "stored", lambda rows: kept.append(store(rows)) or kept[-1])
+    text = "".join(rng.choice("abcdefgh") for _ in range(2000))
+    rows = [(i, text) for i in range(20)] + [(20, text[:900] + "z" * 10 + text[900:])]
+    got = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(table(rows)).collect()]
+    assert sorted(got, key=str) == expected(rows)
+    sent = {r.id: len(r.open) for r in kept[0].collect()}
+    assert all(sent[i] == 0 for i in range(1, 20)) and 0 < sent[0] < 20 and 0 < sent[20] < 20
