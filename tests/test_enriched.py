@@ -22,3 +22,10 @@ def test_matches_sql_on_odd_rows(spark, job, sql):
     from tests.conftest import data_root
     odd = data_root() + "/odd"
     assert_same(job(spark, odd), odd, sql)
+
+
+def test_history_is_enriched_once_for_new_recovery_rows(spark, small_dir, monkeypatch):
+    given, dims = [], P.history_pair_dims
+    monkeypatch.setattr(P, "history_pair_dims", lambda rows: given.append(rows) or dims(rows))
+    assert P.prepare_new_days_recovery(spark, small_dir).count() > 0
+    assert "Window" not in given[0]._jdf.queryExecution().toString()  # stored rows, which the classes and lags read
