@@ -22,3 +22,12 @@ def test_matches_sql_on_odd_rows(spark, job, sql):
     from tests.conftest import data_root
     odd = data_root() + "/odd"
     assert_same(job(spark, odd), odd, sql)
+
+
+def test_text_values_are_looked_up_not_compared_one_by_one(spark):
+    from shelfcast.operators.model import fit_inputs
+    rows = spark.createDataFrame([(f"p{i % 50:02}", float(i % 50), 1.0) for i in range(500)], "product_id string, label double, price double")
+    coded = fit_inputs(rows, ["price"], ["product_id"], [], unseen="keep").transform(rows.union(spark.createDataFrame([("new", 0.0, 1.0)], rows.schema)))
+    means = {r.product_id: r.product_id_te for r in coded.collect()}
+    assert abs(means["p10"] - (10 * 10 + 10 * 24.5) / 20) < 1e-9 and abs(means["new"] - 24.5) < 1e-9
+    assert coded._jdf.queryExecution().optimizedPlan().toString().count("WHEN") < 50
